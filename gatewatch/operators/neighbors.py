@@ -231,11 +231,11 @@ def clock_skew(polls: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ discovery lines
 
-def discovery_lines(polls: DataFrame) -> DataFrame:
+def discovery_lines(polls: DataFrame, dedup: bool = True) -> DataFrame:
     """Every neighbour line with at least five tokens, from distinct polls:
     ``gateway_id, seq, captured_at, pos, ip, mac, state`` where ip, mac and
     state are tokens 1, 5 and 6 (state ``UNKNOWN`` when absent)."""
-    p = distinct_polls(polls)
+    p = distinct_polls(polls) if dedup else polls
     lines = p.select(*POLL_KEY, "captured_at", F.posexplode(lines_of(F.col("output"))).alias("pos", "line"))
     toks = lines.withColumn("_t", tokens_of(F.col("line"))).filter(F.size("_t") >= 5)
     return toks.select(*POLL_KEY, "captured_at", "pos",
