@@ -40,23 +40,33 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  name: str = "count", bucket: Column | None = None) -> DataFrame:
+                  name: str = "count", bucket: Column | None = None,
+                  counted: Column | None = None) -> DataFrame:
     """Add ``name``: rows of the key up to and including this one, in order.
 
-    ``order`` must be unique within a key.  With ``bucket`` (a column that
-    never decreases along ``order`` within a key, such as the hour of an
-    arrival time), the count is computed in two levels so that one hot key
-    is spread over many tasks.
+    ``order`` must be unique within a key.  With ``counted`` (a boolean
+    column), only rows where it is true are counted, but every row gets the
+    count reached at its position.
+
+    With ``bucket`` (a column that never decreases along ``order`` within a
+    key, such as the hour of an arrival time) the count is computed in two
+    levels, so that one hot key is spread over many tasks: a running count
+    inside each (key, bucket), then an offset per bucket from a prefix sum
+    over the per-bucket totals of the key.  The bucket totals are read from
+    the same shuffled rows (Spark reuses the exchange), so the input is
+    scanned once.
     """
+    weight = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
     if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    b = df.withColumn("_bucket", bucket)
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(name, F.sum(weight).over(w).cast("bigint"))
+    b = df.withColumn("_bucket", bucket).withColumn("_w", weight)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    b = b.withColumn("_in_bucket", F.row_number().over(inner).cast("bigint"))
-    totals = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    b = b.withColumn("_in_bucket", F.sum("_w").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = b.groupBy(*keys, "_bucket").agg(F.max("_in_bucket").alias("_bucket_rows"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_offset", F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)))
-    joined = b.join(totals.drop("_bucket_rows"), [*keys, "_bucket"], "inner")
-    return joined.withColumn(name, F.col("_offset") + F.col("_in_bucket")).drop(
-        "_bucket", "_in_bucket", "_offset")
+    offsets = totals.select(*keys, "_bucket",
+                            F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"))
+    joined = b.join(offsets, [*keys, "_bucket"], "inner")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_in_bucket")).cast("bigint")).drop(
+        "_bucket", "_w", "_in_bucket", "_offset")

@@ -24,9 +24,7 @@ def lines_of(text: Column) -> Column:
 
 def tokens_of(line: Column) -> Column:
     """White-space separated tokens of a line; an empty array when blank."""
-    stripped = strip(line)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, "\\s+"))
+    return F.filter(F.split(line, "\\s+"), lambda t: t != "")
 
 
 def mac_key(mac: Column) -> Column:

@@ -30,24 +30,28 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(POLL_KEY)
 
 
-def parse_neighbor_line(line: Column) -> Column:
-    """``struct(device_ip, device_mac)`` of one neighbour line, or null.
+def parse_neighbor_tokens(line: Column, toks: Column) -> Column:
+    """``struct(device_ip, device_mac)`` of one neighbour line given its
+    tokens, or null.
 
     Linux lines name the MAC after the ``lladdr`` token; Windows lines hold
     a dotted quad and a dash-separated MAC, with the MAC as token 2 and its
     dashes turned into colons.  Case is kept.
     """
-    toks = tokens_of(line)
     at = F.array_position(toks, "lladdr")
     linux_mac = F.when(at > 0, F.get(toks, at.cast("int")))
     windows = line.rlike(DOTTED_QUAD) & line.rlike(DASHED_MAC)
     windows_mac = F.translate(F.get(toks, 1), "-", ":")
     ip = F.get(toks, 0)
-    device = lambda mac: F.when(mac.isNotNull(), F.struct(ip.alias("device_ip"), mac.alias("device_mac")))
+
+    def device(mac):
+        return F.when(mac.isNotNull(), F.struct(ip.alias("device_ip"), mac.alias("device_mac")))
     return F.when(line.contains("lladdr"), device(linux_mac)).when(windows, device(windows_mac))
 
 
-DEVICE_TYPE = "struct<device_ip: string, device_mac: string>"
+def parse_neighbor_line(line: Column) -> Column:
+    """``struct(device_ip, device_mac)`` of one neighbour line, or null."""
+    return parse_neighbor_tokens(line, tokens_of(line))
 
 
 def with_devices(polls: DataFrame) -> DataFrame:
@@ -55,19 +59,29 @@ def with_devices(polls: DataFrame) -> DataFrame:
     last line for an IP winning) and ``unparsed_lines`` (non-blank lines
     that yield no device) to each poll row.
 
-    Each line is parsed once; last-wins is a fold over the lines in
-    reverse that keeps an IP only the first time it is met.
+    Each line is tokenized once and parsed from its tokens.  Parsed devices
+    are sorted by (IP, line position descending) with Spark's native array
+    sort; the first entry of each IP is then its last line.  Work per poll
+    is O(n log n) in its lines, with no shuffle.
     """
-    parsed = F.transform(lines_of(F.col("output")), lambda l: F.struct(
-        (strip(l) == "").alias("blank"), parse_neighbor_line(l).alias("d")))
+    split = F.transform(lines_of(F.col("output")), lambda l, i: F.struct(
+        l.alias("line"), tokens_of(l).alias("toks"), i.alias("pos")))
+    parsed = F.transform(split, lambda x: F.struct(
+        (F.size(x["toks"]) == 0).alias("blank"), parse_neighbor_tokens(x["line"], x["toks"]).alias("d"),
+        x["pos"].alias("pos")))
     p = polls.withColumn("_parsed", parsed)
-    empty = F.array().cast(f"array<{DEVICE_TYPE}>")
-    devices = F.aggregate(
-        F.reverse(F.col("_parsed")), empty,
-        lambda acc, x: F.when(x["d"].isNull() | F.exists(acc, lambda y: y["device_ip"] == x["d"]["device_ip"]),
-                              acc).otherwise(F.array_append(acc, x["d"])))
+    found = F.filter(F.col("_parsed"), lambda x: x["d"].isNotNull())
+    p = p.withColumn("_sorted", F.array_sort(F.transform(found, lambda x: F.struct(
+        x["d"]["device_ip"].alias("device_ip"), (-x["pos"]).alias("neg_pos"),
+        x["d"]["device_mac"].alias("device_mac")))))
+    sorted_col = F.col("_sorted")
+    firsts = F.filter(sorted_col, lambda x, i: (i == 0) | (
+        F.get(sorted_col, i - 1)["device_ip"] != x["device_ip"]))
+    devices = F.transform(firsts, lambda x: F.struct(x["device_ip"].alias("device_ip"),
+                                                     x["device_mac"].alias("device_mac")))
     unparsed = F.size(F.filter(F.col("_parsed"), lambda x: ~x["blank"] & x["d"].isNull()))
-    return p.withColumn("devices", devices).withColumn("unparsed_lines", unparsed).drop("_parsed")
+    return (p.withColumn("devices", devices).withColumn("unparsed_lines", unparsed)
+            .drop("_parsed", "_sorted"))
 
 
 def sequenced_polls(polls: DataFrame) -> DataFrame:

@@ -38,7 +38,13 @@ def bus_records(spark: SparkSession, folder: str,
 
 
 def distinct_records(bus: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies are identical."""
+    """One row per ``(topic, partition, offset)``; copies are identical.
+
+    Spark plans this as a sort-based aggregate with a map-side partial
+    step, so local copies vanish before the shuffle; columns a job does not
+    use are pruned from the aggregate.  (A hash ``distinct`` over whole
+    rows was measured slower: it hashes every payload.)
+    """
     return bus.dropDuplicates(RECORD_KEY)
 
 
