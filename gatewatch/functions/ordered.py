@@ -21,22 +21,55 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+               prefix: str, bucket: Column | None, forward: bool) -> DataFrame:
+    """Previous (or next) row's ``columns`` per key, in ``order``.
+
+    Without ``bucket`` this is ``lag``/``lead`` over the key.  With
+    ``bucket`` (non-decreasing along ``order`` within a key) the rows of a
+    key are split into buckets that are windowed in parallel; the first
+    (or last) row of each bucket takes its neighbour from the last (or
+    first) row of the key's adjacent non-empty bucket, found by a window
+    over the small per-bucket summary.  ``order`` must be unique per key.
+    """
+    shift = F.lead if forward else F.lag
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*_cols(order))
+        for c in columns:
+            df = df.withColumn(f"{prefix}{c}", shift(c).over(w))
+        return df
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
+    for c in columns:
+        b = b.withColumn(f"{prefix}{c}", shift(c).over(w))
+    b = b.withColumn("_at_edge", shift(F.lit(1)).over(w).isNull())
+    edge_row = F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"_e_{c}") for c in columns])
+    edges = b.groupBy(*keys, "_bucket").agg(
+        (F.min(edge_row) if forward else F.max(edge_row)).alias("_edge"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    edges = edges.select(*keys, "_bucket", shift("_edge").over(wb).alias("_adjacent"))
+    joined = b.join(edges, [*keys, "_bucket"], "left")
+    for c in columns:
+        joined = joined.withColumn(f"{prefix}{c}", F.when(F.col("_at_edge"), F.col("_adjacent")[f"_e_{c}"])
+                                   .otherwise(F.col(f"{prefix}{c}")))
+    return joined.drop("_bucket", "_adjacent", "_at_edge")
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                  columns: Sequence[str], prefix: str = "prev_", bucket: Column | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the key's previous row."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    for c in columns:
-        df = df.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    return df
+    return _neighbour(df, keys, order, columns, prefix, bucket, forward=False)
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-              columns: Sequence[str], prefix: str = "next_") -> DataFrame:
+              columns: Sequence[str], prefix: str = "next_", bucket: Column | None = None) -> DataFrame:
     """Add ``next_<c>`` for each column: its value on the key's next row."""
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    for c in columns:
-        df = df.withColumn(f"{prefix}{c}", F.lead(c).over(w))
-    return df
+    return _neighbour(df, keys, order, columns, prefix, bucket, forward=True)
+
+
+def seq_bucket(seq: str = "seq", width: int = 1 << 16) -> Column:
+    """Ordered buckets of a sequence number, ``width`` numbers each."""
+    return F.floor(F.col(seq) / F.lit(width))
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -56,11 +56,11 @@ def heavy_hitters(dns: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are combined map-side (one partial aggregate per task), so the
     shuffle carries at most one row per domain per task, and the counts
-    are exact; the total is a scalar subquery.
+    are exact.  The total is a scalar subquery over those counts, so Spark
+    reuses the counting shuffle instead of reading the input twice.
     """
-    rows = named_domains(dns)
-    counts = rows.groupBy("domain").agg(F.count(F.lit(1)).alias("queries_estimate"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = named_domains(dns).groupBy("domain").agg(F.count(F.lit(1)).alias("queries_estimate"))
+    total = counts.agg(F.sum("queries_estimate")).scalar()
     return counts.filter(F.col("queries_estimate") >= F.lit(share) * total)
 
 

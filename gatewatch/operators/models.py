@@ -52,13 +52,12 @@ def fit(features: DataFrame, train_until=None) -> DataFrame:
     for c in FEATURES:
         stats += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_std")]
     per_device = rows.groupBy("device_ip").agg(F.count(F.lit(1)).alias("hours"), *stats)
+    fleet = rows.agg(F.struct(*stats).alias("s")).scalar()
     use_own = F.col("hours") >= MIN_HOURS
     out = [F.col("device_ip"), F.col("hours")]
     for c in FEATURES:
-        fleet_mean = rows.agg(F.avg(c)).scalar()
-        fleet_std = rows.agg(F.stddev_pop(c)).scalar()
-        out.append(F.when(use_own, F.col(f"{c}_mean")).otherwise(fleet_mean).alias(f"{c}_mean"))
-        out.append(F.when(use_own, F.col(f"{c}_std")).otherwise(fleet_std).alias(f"{c}_std"))
+        for s in ("mean", "std"):
+            out.append(F.when(use_own, F.col(f"{c}_{s}")).otherwise(fleet[f"{c}_{s}"]).alias(f"{c}_{s}"))
     return per_device.select(*out)
 
 

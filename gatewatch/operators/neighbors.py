@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gatewatch.functions.contracts import raise_on_invalid, typed_reasons
 from gatewatch.functions.eventtime import naive_micros_text, utc_day, utc_seconds_text, whole_seconds_between
-from gatewatch.functions.ordered import with_next, with_previous
+from gatewatch.functions.ordered import seq_bucket, with_next, with_previous
 from gatewatch.functions.text import lines_of, mac_key, strip, tokens_of
 
 POLL_KEY = ["gateway_id", "seq"]
@@ -86,10 +86,14 @@ def with_devices(polls: DataFrame) -> DataFrame:
 
 def sequenced_polls(polls: DataFrame) -> DataFrame:
     """Distinct polls with the gateway's previous and next poll
-    (``prev_seq``, ``next_seq``, ``next_captured_at``)."""
+    (``prev_seq``, ``next_seq``, ``next_captured_at``).
+
+    Polls are windowed per gateway and range of poll numbers, so a gateway
+    with a large share of all polls is spread over many tasks.
+    """
     p = distinct_polls(polls)
-    p = with_previous(p, ["gateway_id"], ["seq"], ["seq"])
-    return with_next(p, ["gateway_id"], ["seq"], ["seq", "captured_at"])
+    p = with_previous(p, ["gateway_id"], ["seq"], ["seq"], bucket=seq_bucket())
+    return with_next(p, ["gateway_id"], ["seq"], ["seq", "captured_at"], bucket=seq_bucket())
 
 
 def snapshots(polls: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -234,7 +238,7 @@ def shared_addresses(polls: DataFrame) -> DataFrame:
 def clock_skew(polls: DataFrame) -> DataFrame:
     """Polls whose gateway clock is behind the gateway's previous poll."""
     p = with_previous(distinct_polls(polls).select("gateway_id", "seq", "captured_at"),
-                      ["gateway_id"], ["seq"], ["seq", "captured_at"])
+                      ["gateway_id"], ["seq"], ["seq", "captured_at"], bucket=seq_bucket())
     back = p.filter(F.col("captured_at") < F.col("prev_captured_at"))
     return back.select("gateway_id", "seq", "captured_at",
                        F.col("prev_seq").alias("previous_seq"),

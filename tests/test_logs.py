@@ -96,3 +96,14 @@ def test_counter_deltas(spark):
     assert rows_of(counters.usage_deltas(df.unionByName(df)), "seq", "bytes_sent") == [(2, 50), (3, 0), (4, 30)]
     resets = counters.counter_resets(df).collect()
     assert [(r.seq, r.previous_seq, r.counters_dropped) for r in resets] == [(3, 2, 4)]
+
+
+def test_bucketed_neighbours_match_plain_windows(spark):
+    from pyspark.sql import functions as F
+    from gatewatch.functions.ordered import with_next, with_previous
+    rows = [("k", s, s * 10) for s in [1, 2, 5, 9, 10, 11, 30, 31, 64]] + [("j", 3, 0), ("j", 40, 1)]
+    df = spark.createDataFrame(rows, "key string, seq bigint, v bigint")
+    for fn in (with_previous, with_next):
+        plain = fn(df, ["key"], ["seq"], ["seq", "v"])
+        bucketed = fn(df, ["key"], ["seq"], ["seq", "v"], bucket=F.floor(F.col("seq") / 8))
+        assert sorted(plain.collect()) == sorted(bucketed.select(*plain.columns).collect())
