@@ -21,50 +21,64 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
-               prefix: str, bucket: Column | None, forward: bool) -> DataFrame:
-    """Previous (or next) row's ``columns`` per key, in ``order``.
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    previous: Sequence[str] = (), following: Sequence[str] = (),
+                    bucket: Column | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for ``c`` in ``previous`` and ``next_<c>`` for ``c``
+    in ``following``: values on the key's previous and next row in ``order``
+    (which must be unique per key).
 
     Without ``bucket`` this is ``lag``/``lead`` over the key.  With
-    ``bucket`` (non-decreasing along ``order`` within a key) the rows of a
-    key are split into buckets that are windowed in parallel; the first
-    (or last) row of each bucket takes its neighbour from the last (or
-    first) row of the key's adjacent non-empty bucket, found by a window
-    over the small per-bucket summary.  ``order`` must be unique per key.
+    ``bucket`` (non-decreasing along ``order`` within a key) rows are
+    windowed per (key, bucket) in parallel; the first and last row of each
+    bucket take their neighbour from the adjacent non-empty bucket of the
+    key, found by one window over a small per-bucket summary of first and
+    last rows, joined back once.
     """
-    shift = F.lead if forward else F.lag
+    prev_cols = [(c, f"prev_{c}") for c in previous]
+    next_cols = [(c, f"next_{c}") for c in following]
     if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*_cols(order))
-        for c in columns:
-            df = df.withColumn(f"{prefix}{c}", shift(c).over(w))
+        w = Window.partitionBy(*keys).orderBy(*order)
+        for c, name in prev_cols:
+            df = df.withColumn(name, F.lag(c).over(w))
+        for c, name in next_cols:
+            df = df.withColumn(name, F.lead(c).over(w))
         return df
     b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
-    for c in columns:
-        b = b.withColumn(f"{prefix}{c}", shift(c).over(w))
-    b = b.withColumn("_at_edge", shift(F.lit(1)).over(w).isNull())
-    edge_row = F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"_e_{c}") for c in columns])
-    edges = b.groupBy(*keys, "_bucket").agg(
-        (F.min(edge_row) if forward else F.max(edge_row)).alias("_edge"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    for c, name in prev_cols:
+        b = b.withColumn(name, F.lag(c).over(w))
+    for c, name in next_cols:
+        b = b.withColumn(name, F.lead(c).over(w))
+    b = (b.withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull())
+          .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    ordering = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
+    head = F.struct(*ordering, *[F.col(c).alias(f"_v_{c}") for c, _ in next_cols])
+    tail = F.struct(*ordering, *[F.col(c).alias(f"_v_{c}") for c, _ in prev_cols])
+    edges = b.groupBy(*keys, "_bucket").agg(F.min(head).alias("_head"), F.max(tail).alias("_tail"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
-    edges = edges.select(*keys, "_bucket", shift("_edge").over(wb).alias("_adjacent"))
+    edges = edges.select(*keys, "_bucket", F.lag("_tail").over(wb).alias("_before"),
+                         F.lead("_head").over(wb).alias("_after"))
     joined = b.join(edges, [*keys, "_bucket"], "left")
-    for c in columns:
-        joined = joined.withColumn(f"{prefix}{c}", F.when(F.col("_at_edge"), F.col("_adjacent")[f"_e_{c}"])
-                                   .otherwise(F.col(f"{prefix}{c}")))
-    return joined.drop("_bucket", "_adjacent", "_at_edge")
+    for c, name in prev_cols:
+        joined = joined.withColumn(name, F.when(F.col("_is_first"), F.col("_before")[f"_v_{c}"])
+                                   .otherwise(F.col(name)))
+    for c, name in next_cols:
+        joined = joined.withColumn(name, F.when(F.col("_is_last"), F.col("_after")[f"_v_{c}"])
+                                   .otherwise(F.col(name)))
+    return joined.drop("_bucket", "_is_first", "_is_last", "_before", "_after")
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  columns: Sequence[str], prefix: str = "prev_", bucket: Column | None = None) -> DataFrame:
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str], bucket: Column | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the key's previous row."""
-    return _neighbour(df, keys, order, columns, prefix, bucket, forward=False)
+    return with_neighbours(df, keys, order, previous=columns, bucket=bucket)
 
 
-def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-              columns: Sequence[str], prefix: str = "next_", bucket: Column | None = None) -> DataFrame:
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+              columns: Sequence[str], bucket: Column | None = None) -> DataFrame:
     """Add ``next_<c>`` for each column: its value on the key's next row."""
-    return _neighbour(df, keys, order, columns, prefix, bucket, forward=True)
+    return with_neighbours(df, keys, order, following=columns, bucket=bucket)
 
 
 def seq_bucket(seq: str = "seq", width: int = 1 << 16) -> Column:

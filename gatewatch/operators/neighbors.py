@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gatewatch.functions.contracts import raise_on_invalid, typed_reasons
 from gatewatch.functions.eventtime import naive_micros_text, utc_day, utc_seconds_text, whole_seconds_between
-from gatewatch.functions.ordered import seq_bucket, with_next, with_previous
+from gatewatch.functions.ordered import seq_bucket, with_neighbours, with_previous
 from gatewatch.functions.text import lines_of, mac_key, strip, tokens_of
 
 POLL_KEY = ["gateway_id", "seq"]
@@ -88,19 +88,27 @@ def sequenced_polls(polls: DataFrame) -> DataFrame:
     """Distinct polls with the gateway's previous and next poll
     (``prev_seq``, ``next_seq``, ``next_captured_at``).
 
-    Polls are windowed per gateway and range of poll numbers, so a gateway
-    with a large share of all polls is spread over many tasks.
+    Neighbours are found on the narrow ``(gateway, seq, captured_at)``
+    table, windowed per gateway and range of poll numbers so that a gateway
+    with a large share of all polls is spread over many tasks, then joined
+    back to the polls, which are already partitioned by the join key.
     """
-    p = distinct_polls(polls)
-    p = with_previous(p, ["gateway_id"], ["seq"], ["seq"], bucket=seq_bucket())
-    return with_next(p, ["gateway_id"], ["seq"], ["seq", "captured_at"], bucket=seq_bucket())
+    narrow = polls.select(*POLL_KEY, "captured_at").dropDuplicates(POLL_KEY)
+    narrow = with_neighbours(narrow, ["gateway_id"], ["seq"], previous=["seq"],
+                             following=["seq", "captured_at"], bucket=seq_bucket())
+    links = narrow.select(*POLL_KEY, "prev_seq", "next_seq", "next_captured_at")
+    return distinct_polls(polls).join(links, POLL_KEY)
 
 
 def snapshots(polls: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per poll and present device: ``gateway_id, seq, captured_at,
     device_ip, device_mac`` plus any ``extra`` poll columns."""
     p = with_devices(polls)
-    d = p.select(*POLL_KEY, "captured_at", *(extra or []), F.explode("devices").alias("d"))
+    # explode_outer, then drop the empty polls above the generator: a plain
+    # explode lets Spark infer and push down "size(devices) > 0", which
+    # would inline the whole parse into that filter a second time.
+    d = p.select(*POLL_KEY, "captured_at", *(extra or []), F.explode_outer("devices").alias("d"))
+    d = d.filter(F.col("d").isNotNull())
     return d.select(*POLL_KEY, "captured_at", *(extra or []),
                     F.col("d.device_ip").alias("device_ip"), F.col("d.device_mac").alias("device_mac"))
 
