@@ -5,6 +5,9 @@
 * ``silver`` tails bronze into ``<output>/silver_{device_sessions,
   bandwidth_usage,dns_activity}``, one checkpoint per table.
 * ``gold`` reads silver in batch and rewrites ``<output>/gold/gold_*``.
+* ``publish`` turns captured gateway output in ``--data-folder`` into bus
+  records (``--bus-folder`` or Kafka) and writes rejected DNS lines to
+  ``<output>/dns_rejects``.
 
 Streams run until stopped, or with ``--available-now`` until caught up.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 
+from gatewatch.plans import producers
 from gatewatch.plans.lakehouse import write_gold_tables
 from gatewatch.session import build_session
 from gatewatch.sources.bus import EVENT_TOPICS, kafka_stream
@@ -23,7 +27,8 @@ from gatewatch.streaming.runner import run_to_end
 
 def parse_args(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="gatewatch", description=__doc__.splitlines()[0])
-    p.add_argument("mode", choices=["bronze", "silver", "gold"])
+    p.add_argument("mode", choices=["bronze", "silver", "gold", "publish"])
+    p.add_argument("--data-folder", help="raw captured tables, for publish")
     p.add_argument("--output-dir", required=True, help="base folder of bronze, silver and gold")
     p.add_argument("--checkpoint-dir", required=True, help="shared folder for stream checkpoints")
     p.add_argument("--topics", default=",".join(EVENT_TOPICS), help="topics bronze subscribes to")
@@ -57,8 +62,13 @@ def main(argv=None) -> None:
                 run_to_end(q)
         else:
             spark.streams.awaitAnyTermination()
-    else:
+    elif args.mode == "gold":
         write_gold_tables(spark, out, f"{out}/gold").show(truncate=False)
+    else:
+        if not args.data_folder:
+            raise SystemExit("publish needs --data-folder")
+        producers.publish(spark, args.data_folder, bus_folder=args.bus_folder,
+                          reject_folder=f"{out}/dns_rejects", kafka_servers=args.kafka_servers)
 
 
 if __name__ == "__main__":

@@ -111,3 +111,23 @@ def test_backfill_replaces_only_its_range(spark):
         lakehouse_jobs.backfill_bronze(spark, fixed, path, *window)
         got = sorted(r.domain for r in spark.read.parquet(path).collect())
         assert got == ["B.com", "a.com", "c.com"]
+
+
+def test_producers_round_trip_through_bronze(spark, data_root):
+    from gatewatch.plans import producers
+    from gatewatch.plans.captures import dns_collector
+    from gatewatch.plans.polls import connection_collector
+    folder = os.path.join(data_root, "sf0.001")
+    messages = producers.producer_messages(spark, folder)
+    bus_rows = messages.select("topic", "key", "value", F.lit(0).alias("partition"),
+                               F.monotonically_increasing_id().alias("offset"),
+                               F.lit(dt.datetime(2026, 3, 5)).cast("timestamp").alias("timestamp"),
+                               F.lit("gw").alias("gateway_id"))
+    decoded = lakehouse.bronze(bus_rows)
+    conn = decoded.filter(F.col("topic") == "connection_events")
+    assert conn.count() == connection_collector(spark, folder).count()
+    assert conn.filter(F.col("event_timestamp").isNull()).count() == 0
+    dns = decoded.filter(F.col("topic") == "dns_activity_events")
+    assert dns.count() == dns_collector(spark, folder).count()
+    raw = decoded.filter(F.col("topic") == "dns_capture_raw")
+    assert raw.filter(F.col("event_timestamp").isNull()).count() == 0
