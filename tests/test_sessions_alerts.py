@@ -107,3 +107,18 @@ def test_bandwidth_spike_boundary(spark):
     out = alerts.anomaly_alerts(decoded).collect()
     assert len(out) == 1 and out[0].alert_type == "BANDWIDTH_SPIKE"
     assert out[0].description == f"High bandwidth usage for {IP}" and out[0].timestamp == "2026-05-11T17:10:02Z"
+
+
+def test_alert_message_embeds_source_event(spark):
+    import json
+    event = {"event_type": "BANDWIDTH_USAGE", "device_ip": IP, "interface": "Wi-Fi", "bytes_sent": 104857601,
+             "bytes_received": 0, "packets_sent": 0, "packets_received": 0, "timestamp": "2026-05-11T17:10:00Z"}
+    decoded = decode_records(bus(spark, [("bandwidth_events", event, "2026-05-11T17:10:02Z")]), keep_value=True)
+    msg = alerts.alert_message(alerts.anomaly_alerts(decoded)).first()
+    body = json.loads(bytes(msg.value))
+    assert msg.topic == "anomaly_events" and body["source_event"] == event
+    assert body["alert_type"] == "BANDWIDTH_SPIKE" and body["timestamp"] == "2026-05-11T17:10:02Z"
+    from gatewatch.functions.contracts import json_reasons
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(bytes(msg.value),)], "v binary")
+    assert df.select(json_reasons(F.col("v")).alias("r")).first().r == []
