@@ -21,6 +21,18 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``on`` where null keys match each other, as the keys of
+    a window or grouping do."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                     *[F.col(c) for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     previous: Sequence[str] = (), following: Sequence[str] = (),
                     bucket: Column | None = None) -> DataFrame:
@@ -59,7 +71,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     edges = edges.select(*keys, "_bucket", F.lag("_tail").over(wb).alias("_before"),
                          F.lead("_head").over(wb).alias("_after"))
-    joined = b.join(edges, [*keys, "_bucket"], "left")
+    joined = join_null_safe(b, edges, [*keys, "_bucket"], "left")
     for c, name in prev_cols:
         joined = joined.withColumn(name, F.when(F.col("_is_first"), F.col("_before")[f"_v_{c}"])
                                    .otherwise(F.col(name)))
@@ -114,6 +126,6 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket",
                             F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"))
-    joined = b.join(offsets, [*keys, "_bucket"], "inner")
+    joined = join_null_safe(b, offsets, [*keys, "_bucket"], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_in_bucket")).cast("bigint")).drop(
         "_bucket", "_w", "_in_bucket", "_offset")

@@ -81,3 +81,14 @@ def first_seen(dns: DataFrame) -> DataFrame:
         F.count_distinct("device_ip").alias("devices"))
     return agg.select("domain", F.col("_first.event_timestamp").alias("first_seen"),
                       F.col("_first.device_ip").alias("first_device"), "queries", "devices")
+
+
+def query_type_mix(dns: DataFrame) -> DataFrame:
+    """DNS queries per gateway, UTC day and query type, with each type's
+    share of the gateway's queries that day."""
+    daily = dns.groupBy("gateway_id", utc_day(F.col("event_timestamp")).alias("day"), "query_type").agg(
+        F.count(F.lit(1)).alias("queries"))
+    # A gateway-day holds one row per query type, so this window is small.
+    day_total = F.sum("queries").over(Window.partitionBy("gateway_id", "day"))
+    return daily.select("gateway_id", "day", "query_type", "queries",
+                        (F.col("queries") / day_total).alias("share"))

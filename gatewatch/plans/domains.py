@@ -40,3 +40,8 @@ def approx_daily_distinct_domains(spark: SparkSession, folder: str) -> DataFrame
 def domain_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First query of each domain in the fleet, and by which device."""
     return domains.first_seen(_dns(spark, folder))
+
+
+def dns_query_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """DNS queries per gateway, day and query type, with shares."""
+    return domains.query_type_mix(_dns(spark, folder))

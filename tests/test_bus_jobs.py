@@ -98,3 +98,16 @@ def test_top_domains_casefolded(spark, folder):
     ranked = sorted(counts, key=lambda d: (-counts[d], first[d], d))[:10]
     got = [(r.domain, r["count"]) for r in domains.top_domains_casefolded(spark, folder).orderBy("rank").collect()]
     assert got == [(d, counts[d]) for d in ranked]
+
+
+def test_quarantine_and_query_types(spark, folder):
+    from gatewatch.plans import domains as domain_jobs
+    recs = brute.records(folder, brute.EVENT_TOPICS)
+    want = sorted((r["topic"], r["partition"], r["offset"]) for r in recs if brute.reasons(r["value"]))
+    got = sorted((r.topic, r.partition, r.offset) for r in quality.event_quarantine(spark, folder).collect())
+    assert got == want
+    dns = [r for r in brute.silver(folder) if r["silver_table"] == "dns_activity"]
+    counts = Counter((r["gateway_id"], r["event_timestamp"].date(), r["query_type"]) for r in dns)
+    mix = {(r.gateway_id, r.day, r.query_type): r.queries
+           for r in domain_jobs.dns_query_type_mix(spark, folder).collect()}
+    assert mix == dict(counts)

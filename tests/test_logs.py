@@ -107,3 +107,15 @@ def test_bucketed_neighbours_match_plain_windows(spark):
         plain = fn(df, ["key"], ["seq"], ["seq", "v"])
         bucketed = fn(df, ["key"], ["seq"], ["seq", "v"], bucket=F.floor(F.col("seq") / 8))
         assert sorted(plain.collect()) == sorted(bucketed.select(*plain.columns).collect())
+
+
+def test_ordered_helpers_keep_null_keys(spark):
+    from pyspark.sql import functions as F
+    from gatewatch.functions.ordered import running_count, with_previous
+    df = spark.createDataFrame([(None, 1, 0), (None, 2, 0), (None, 20, 1), ("a", 1, 0)], "k string, seq bigint, h bigint")
+    prev = with_previous(df, ["k"], ["seq"], ["seq"], bucket=F.floor(F.col("seq") / 8))
+    assert sorted((r.k, r.seq, r.prev_seq) for r in prev.collect() if r.k is None) == [
+        (None, 1, None), (None, 2, 1), (None, 20, 2)]
+    counted = running_count(df, ["k"], ["seq"], "n", bucket=F.col("h"))
+    assert sorted((r.k is None, r.seq, r.n) for r in counted.collect()) == [(False, 1, 1), (True, 1, 1), (True, 2, 2),
+                                                                            (True, 20, 3)]
