@@ -9,11 +9,12 @@ device's rows in time order pairs them without any Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.functions.decode import ARRIVAL_ORDER
 from gatewatch.functions.eventtime import utc_day, whole_seconds_between
+from gatewatch.functions.ordered import with_neighbours
 
 OPEN, CLOSE = "connected", "disconnected"
 
@@ -37,17 +38,19 @@ def paired_sessions(events: DataFrame) -> DataFrame:
     device.  Unclosed sessions and orphan disconnects give nothing.
     """
     rows = events.filter(F.col("device_ip").isNotNull()
-                         & F.col("event_action").isin(OPEN, CLOSE))
-    w = Window.partitionBy("device_ip").orderBy("event_timestamp", *ARRIVAL_ORDER)
-    rows = rows.select("device_ip", "event_action", "event_timestamp",
-                       F.lag("event_action").over(w).alias("_prev_action"),
-                       F.lag("event_timestamp").over(w).alias("_prev_time"))
-    closed = rows.filter((F.col("event_action") == CLOSE) & (F.col("_prev_action") == OPEN)
-                         & (F.col("event_timestamp") > F.col("_prev_time")))
+                         & F.col("event_action").isin(OPEN, CLOSE)).select(
+        "device_ip", "event_action", "event_timestamp", *ARRIVAL_ORDER)
+    # Previous row per device, windowed per device and day so that one busy
+    # device is spread over as many tasks as it has days.
+    rows = with_neighbours(rows, ["device_ip"], ["event_timestamp", *ARRIVAL_ORDER],
+                           previous=["event_action", "event_timestamp"],
+                           bucket=F.unix_date(utc_day(F.col("event_timestamp"))))
+    closed = rows.filter((F.col("event_action") == CLOSE) & (F.col("prev_event_action") == OPEN)
+                         & (F.col("event_timestamp") > F.col("prev_event_timestamp")))
     return closed.select(
-        "device_ip", F.col("_prev_time").alias("session_start"),
+        "device_ip", F.col("prev_event_timestamp").alias("session_start"),
         F.col("event_timestamp").alias("session_end"),
-        whole_seconds_between(F.col("event_timestamp"), F.col("_prev_time")).alias("seconds"))
+        whole_seconds_between(F.col("event_timestamp"), F.col("prev_event_timestamp")).alias("seconds"))
 
 
 def connected_seconds(sessions: DataFrame) -> DataFrame:
