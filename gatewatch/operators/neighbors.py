@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gatewatch.functions.contracts import raise_on_invalid, typed_reasons
 from gatewatch.functions.eventtime import naive_micros_text, utc_day, utc_seconds_text, whole_seconds_between
 from gatewatch.functions.ordered import seq_bucket, with_neighbours, with_previous
-from gatewatch.functions.text import lines_of, mac_key, strip, tokens_of
+from gatewatch.functions.text import lines_of, mac_key, tokens_of
 
 POLL_KEY = ["gateway_id", "seq"]
 # A dotted quad anywhere in a line, and a dash-separated MAC of six hex pairs.
