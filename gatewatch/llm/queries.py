@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatewatch.llm import exact_dedup, packing, url_rules
+from gatewatch.llm import exact_dedup, nearest, packing, toxicity, url_rules
 from gatewatch.sources.tables import table_path
 
 #: Which parts of the web may be crawled: host, path, verdict.
@@ -26,6 +27,20 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from three quarters of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = lambda doc_id: F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+    tagger = toxicity.fitted_tagger(docs, labels.where(~held_out("doc_id")))
+    return toxicity.toxicity(docs, tagger).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    return nearest.nearest_neighbors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.packed_sequences(_table(spark, folder, "documents"), capacity=1024)

@@ -25,17 +25,17 @@ Rule = tuple[str, str, str]  # host, path, verdict
 
 
 class RuleTable:
-    """Rules in digest order, read from memory-mapped files."""
+    """Rules in digest order, read from memory-mapped files whose paths begin with ``prefix``."""
 
-    def __init__(self, folder: str):
-        digests, ends, text, verdicts = (np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r")
-                                         for name in ("digests", "ends", "text", "verdicts"))
-        self.digests, self.ends, self.text, self.verdicts = digests, ends, text, verdicts
-        self.path_lengths = np.load(os.path.join(folder, "path_lengths.npy")).tolist()
+    def __init__(self, prefix: str):
+        self.digests, self.ends, self.text, self.verdicts, lengths = (
+            np.load(f"{prefix}-{name}.npy", mmap_mode="r")
+            for name in ("digests", "ends", "text", "verdicts", "path-lengths"))
+        self.path_lengths = lengths.tolist()
 
     @staticmethod
-    def write(rules: Iterable[Rule], folder: str) -> None:
-        """Write the files; of rules with the same host and path the last one counts."""
+    def write(rules: Iterable[Rule], prefix: str) -> list[str]:
+        """Write the files and return their paths; of rules with the same host and path the last one counts."""
         verdicts = {host.lower() + path: verdict for host, path, verdict in rules}
         rows = sorted((xxhash.xxh64_intdigest(rule), rule.encode(), verdict) for rule, verdict in verdicts.items())
         columns = {
@@ -43,10 +43,11 @@ class RuleTable:
             "ends": np.cumsum([0, *(len(r[1]) for r in rows)]),
             "text": np.frombuffer(b"".join(r[1] for r in rows) or b" ", dtype=np.uint8),
             "verdicts": np.array([r[2] for r in rows], dtype="U16"),
-            "path_lengths": np.array(sorted({len(path) for _, path, _ in rules}), dtype=np.int64),
+            "path-lengths": np.array(sorted({len(path) for _, path, _ in rules}), dtype=np.int64),
         }
         for name, values in columns.items():
-            np.save(os.path.join(folder, f"{name}.npy"), values)
+            np.save(f"{prefix}-{name}.npy", values)
+        return [f"{prefix}-{name}.npy" for name in columns]
 
     def _rule(self, place: int) -> bytes:
         return self.text[self.ends[place]:self.ends[place + 1]].tobytes()
@@ -72,12 +73,11 @@ class RuleTable:
 
 
 def _shipped(spark: SparkSession, rules: list[Rule]) -> str:
-    """Have Spark copy the rule files to every executor; returns the folder's name there."""
-    folder = os.path.join(tempfile.mkdtemp(), f"url-rules-{uuid.uuid4().hex}")
-    os.mkdir(folder)
-    RuleTable.write(rules, folder)
-    spark.sparkContext.addFile(folder, recursive=True)
-    return os.path.basename(folder)
+    """Have Spark copy the rule files to every executor; returns how their names begin there."""
+    name = f"url-rules-{uuid.uuid4().hex}"
+    for path in RuleTable.write(rules, os.path.join(tempfile.mkdtemp(), name)):
+        spark.sparkContext.addFile(path)
+    return name
 
 
 def judged_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", id_column: str = "page_id",

@@ -32,13 +32,12 @@ def test_equals_scan_of_all_rules(spark):
 
 
 def test_colliding_digests_are_told_apart_by_the_stored_text(tmp_path):
-    RuleTable.write(RULES, str(tmp_path))
-    digests = np.load(tmp_path / "digests.npy")
-    table = RuleTable(str(tmp_path))
+    RuleTable.write(RULES, str(tmp_path / "rules"))
+    table = RuleTable(str(tmp_path / "rules"))
     # As if the first two rules had the digest of the rule looked up.
     wanted = table._rule(1).decode()
     host, path = wanted.split("/", 1)
-    table.digests = np.concatenate([digests[1:2], digests[1:]])
+    table.digests = np.concatenate([table.digests[1:2], table.digests[1:]])
     assert table.longest([host], ["/" + path])[0][0] == wanted
 
 
