@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewatch.llm.common import ascii_lower, saved
+from gatewatch.llm.common import ascii_lower
+from gatewatch.session import saved
 
 BLOCK_BYTES = 16384
 #: Names are numbered within this many slices of the sort order, each by its own task.

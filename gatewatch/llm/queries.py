@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm import exact_dedup, nearest, packing, toxicity, url_rules
+from gatewatch.llm import exact_dedup, near_duplicates, nearest, packing, toxicity, url_rules
 from gatewatch.sources.tables import table_path
 
 #: Which parts of the web may be crawled: host, path, verdict.
@@ -36,6 +36,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most runs of four words."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=85)
+
+
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     return nearest.nearest_neighbors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

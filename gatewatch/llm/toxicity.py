@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 18
 PREFIXES = (3, 4, 5, 6)
+#: How many texts go through the passes at once, which bounds their memory.
+SLICE = 250
 EDGE = re.compile(r"^\W+|\W+$")
 
 
@@ -37,20 +39,21 @@ def _stems(word: str) -> set[str]:
     return {word, *(word[:n] + "-" for n in PREFIXES if len(word) >= n)} - {""}
 
 
-def cue_stems(toxic: list[set[str]], clean: list[set[str]], least_gain: int = 10, odds: float = 20.0) -> set[str]:
-    """Stems that explain the toxic documents, chosen greedily; each argument holds documents' stems.
+def cue_stems(toxic: list, clean: list, stems_of: Callable[..., set[str]], least_gain: int = 10,
+              odds: float = 20.0) -> set[str]:
+    """Stems that explain the toxic documents, chosen greedily; ``stems_of`` gives a document's stems.
 
     A stem must be ``odds`` times as frequent in toxic as in clean documents
     and account for ``least_gain`` documents that no earlier one does.
     """
-    in_clean = Counter(stem for stems in clean for stem in stems)
-    holders = defaultdict(set)
-    for i, stems in enumerate(toxic):
-        for stem in stems:
-            holders[stem].add(i)
-    most = lambda stem: (in_clean[stem] + 0.5) / (len(clean) + 1) * odds
-    open_ = {stem: docs for stem, docs in holders.items()
-             if len(docs) >= least_gain and len(docs) / (len(toxic) + 1) >= most(stem)}
+    in_toxic = Counter(stem for doc in toxic for stem in stems_of(doc))
+    in_clean = Counter(stem for doc in clean for stem in stems_of(doc) if in_toxic[stem] >= least_gain)
+    telling = {stem for stem, count in in_toxic.items() if count >= least_gain
+               and count / (len(toxic) + 1) >= odds * (in_clean[stem] + 0.5) / (len(clean) + 1)}
+    open_ = defaultdict(set)
+    for i, doc in enumerate(toxic):
+        for stem in stems_of(doc) & telling:
+            open_[stem].add(i)
     cues = set()
     while open_:
         # Of stems that explain as much, the longest is the most specific.
@@ -146,8 +149,8 @@ def trained_tagger(texts: list[str], toxic: list[bool], importance: dict[bool, f
         return tagger
     split = [text.split() for text in texts]
     stems = {word: _stems(word) for words in split for word in words}
-    held = [set().union(*(stems[word] for word in words)) for words in split]
-    cues = cue_stems([h for h, t in zip(held, toxic) if t], [h for h, t in zip(held, toxic) if not t])
+    cues = cue_stems([words for words, t in zip(split, toxic) if t], [words for words, t in zip(split, toxic) if not t],
+                     lambda words: set().union(*(stems[word] for word in words)))
 
     rng = np.random.default_rng(seed)
     stretches = []
@@ -195,7 +198,7 @@ def trained_tagger(texts: list[str], toxic: list[bool], importance: dict[bool, f
 def _document_weights(tagger: SpanTagger, texts: list[str], toxic: np.ndarray,
                       importance: dict[bool, float]) -> np.ndarray:
     """Logistic regression by Newton's method, lightly held towards 0."""
-    _, chances = tagger.tag(texts)
+    chances = [c for start in range(0, len(texts), SLICE) for c in tagger.tag(texts[start:start + SLICE])[1]]
     starts = np.cumsum([0, *(len(c) for c in chances[:-1])])
     x = tagger.summary(np.concatenate(chances), starts)
     weight = np.where(toxic == 1, importance[True], importance[False])
@@ -218,7 +221,7 @@ def spans(text: str, chances: np.ndarray, least: float = 0.5) -> list[tuple[int,
     return found
 
 
-def fitted_tagger(docs: DataFrame, labels: DataFrame, per_label: int = 3000, longest: int = 20_000) -> SpanTagger:
+def fitted_tagger(docs: DataFrame, labels: DataFrame, per_label: int = 1500, longest: int = 10_000) -> SpanTagger:
     """Train on up to ``per_label`` toxic and as many clean documents of up to ``longest`` characters.
 
     ``labels`` has ``doc_id, toxic``; rows with a null are left out, and an
@@ -246,8 +249,8 @@ def toxicity(docs: DataFrame, tagger: SpanTagger, id_column: str = "doc_id", tex
 
     def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 500):  # bounds the memory of the passes
-                part = batch.iloc[start:start + 500]
+            for start in range(0, len(batch), SLICE):
+                part = batch.iloc[start:start + SLICE]
                 texts = part["text"].tolist()
                 scores, chances = shared.value.tag(texts)
                 yield pd.DataFrame({

@@ -24,7 +24,7 @@ def test_marginals_equal_enumeration():
 def test_cues_explain_toxic_documents_only():
     toxic = [{"mud-", f"w{i}", "the"} for i in range(30)] + [{"slime", f"v{i}", "the"} for i in range(12)]
     clean = [{"the", f"c{i}"} for i in range(50)]
-    assert cue_stems(toxic, clean) == {"mud-", "slime"}
+    assert cue_stems(toxic, clean, set) == {"mud-", "slime"}
 
 
 def test_learns_inflected_insults_from_document_labels(spark):
