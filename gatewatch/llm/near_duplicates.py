@@ -31,30 +31,28 @@ from gatewatch.llm.shingles import mixed, shingle_set
 from gatewatch.operators.components import connected_components
 from gatewatch.session import saved
 
+#: How many documents are compared with each other at once.
 BLOCK = 1000
+#: Bits of the largest parity map.
+LARGEST_MAP = 4096
 
 
 def _parity_map(elements: np.ndarray) -> bytes:
-    """Bit ``i`` tells if an odd number of elements hash to ``i``; at least four bits per element."""
-    bits = 1 << max(8, int(4 * len(elements) - 1).bit_length())
+    """Bit ``i`` tells if an odd number of elements hash to ``i``."""
+    bits = min(LARGEST_MAP, 1 << max(8, int(16 * len(elements) - 1).bit_length()))
     odd = np.bincount((mixed(elements) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def _folded(parity: np.ndarray, size: int) -> np.ndarray:
-    while len(parity) > size:
-        parity = parity[:len(parity) // 2] ^ parity[len(parity) // 2:]
-    return parity
-
-
-def _may_link(sizes: np.ndarray, maps: list[np.ndarray], i: int, others: np.ndarray, percent: int) -> np.ndarray:
-    """Those of ``others`` that sizes and parity maps allow to be linked with ``i``."""
-    near = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
-    if not len(near):
-        return near
-    width = min(len(maps[i]), *(len(maps[j]) for j in near))
-    differing = np.bitwise_count(np.stack([_folded(maps[j], width) for j in near]) ^ _folded(maps[i], width)).sum(axis=1)
-    return near[(100 + percent) * differing.astype(np.int64) <= (100 - percent) * (sizes[near] + sizes[i])]
+def _may_link(sizes: np.ndarray, maps: list[bytes], percent: int) -> np.ndarray:
+    """Which pairs sizes and parity maps allow to be linked, as a matrix."""
+    width = min(map(len, maps))
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, width), axis=0) for m in maps])
+    bits = np.unpackbits(folded, axis=1).astype(np.float32)
+    ones = bits.sum(axis=1)
+    differing = ones[:, None] + ones - 2 * bits @ bits.T
+    near = 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+    return near & ((100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes))
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -75,7 +73,10 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``signature, doc_id, first`` for all signatures of two documents or more; ``first`` is the smallest id."""
+    """``signature, first, members, doc_id`` for all signatures of two documents or more.
+
+    ``first`` is the smallest id of those with the signature, ``members`` their number.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,10 +97,9 @@ def _shared_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     rows = docs.where("doc_id is not null").mapInPandas(sign, "signature long, doc_id long, others array<long>")
     same = Window.partitionBy("signature")
-    shared = (rows.withColumns({"first": F.min("doc_id").over(same), "rows": F.count("*").over(same)})
-              .where("rows > 1 or others is not null"))
     holders = F.concat(F.array("doc_id"), F.coalesce("others", F.array().cast("array<long>")))
-    return shared.select("signature", "first", F.explode(holders).alias("doc_id"))
+    shared = rows.withColumns({"first": F.min("doc_id").over(same), "members": F.sum(F.size(holders)).over(same)})
+    return shared.where("members > 1").select("signature", "first", "members", F.explode(holders).alias("doc_id"))
 
 
 def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -107,8 +107,7 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [len(_may_link(np.array([m, n]), [np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)],
-                                  0, np.array([1]), percent)) > 0
+            keep = [_may_link(np.array([m, n]), [x, y], percent)[0, 1]
                     for m, x, n, y in zip(batch["size_a"], batch["map_a"], batch["size_b"], batch["map_b"])]
             yield batch.loc[keep, ["a", "b"]]
 
@@ -117,7 +116,7 @@ def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(filtered, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,8 +130,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 keep.append(100 * common >= percent * (len(first) + len(second) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.join(wanted, "doc_id"), "compared-texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(compare, "a long, b long")
 
@@ -153,21 +150,19 @@ def _pairs_across(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent
     def compared(rows: np.ndarray, batch: pd.DataFrame) -> pd.DataFrame:
         group = batch.iloc[rows]
         ids, owners, blocks = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-        sizes = group["n_shingles"].to_numpy()
-        maps = [np.frombuffer(parity, np.uint8) for parity in group["parity"]]
-        across = group["low"].iloc[0] != group["high"].iloc[0] if len(group) else False
-        a, b = [], []
-        for i in range(len(group)):
-            later = np.arange(i + 1, len(group))
-            later = later[(owners[later] != owners[i]) & (not across or blocks[later] != blocks[i])]
-            found = _may_link(sizes, maps, i, later, percent)
-            a += [ids[i]] * len(found)
-            b += ids[found].tolist()
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype=np.int64)
+        wanted = owners[:, None] != owners
+        if len(group) and group["low"].iloc[0] != group["high"].iloc[0]:
+            wanted &= blocks[:, None] != blocks
+        if wanted.any():
+            wanted &= _may_link(group["n_shingles"].to_numpy(), group["parity"].tolist(), percent)
+        a, b = np.nonzero(wanted & (ids[:, None] < ids))
+        return pd.DataFrame({"a": ids[a], "b": ids[b]}, dtype=np.int64)
 
     keys = ["signature", "low", "high"]
     owner = F.coalesce("component", "doc_id").alias("component")
-    members = shared.join(groups, shared.doc_id == groups.node, "left").select("signature", "doc_id", owner)
+    # Step 2 has compared the first member with all others.
+    left = shared.where("members > 2 and doc_id != first").distinct()
+    members = left.join(groups, left.doc_id == groups.node, "left").select("signature", "doc_id", owner)
     open_ = (members.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                               F.count("*").alias("members")).where("least != most"))
     place = F.row_number().over(Window.partitionBy("signature").orderBy("doc_id")) - 1
@@ -202,6 +197,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     shared = saved(_shared_signatures(texts, width, percent), "shared-signatures")
     with_first = shared.where("first != doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = saved(_promising(with_first, sets, percent).distinct(), "promising-pairs")
+    # The texts that either step may compare, so that the corpus is shuffled once.  The
+    # join is the same at every size: with few ids Spark would otherwise broadcast them.
+    wanted = (shared.where("members > 2").select("doc_id")
+              .unionByName(found.select(F.explode(F.array("a", "b")).alias("doc_id"))).distinct())
+    texts = saved(texts.join(wanted.hint("merge"), "doc_id"), "compared-texts")
     links = saved(_verified(found, texts, width, percent), "document-links")
     groups = saved(connected_components(links, "a", "b"), "document-groups")
     found = saved(_pairs_across(shared, groups, sets, percent), "promising-pairs")

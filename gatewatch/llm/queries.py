@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm import exact_dedup, near_duplicates, nearest, packing, toxicity, url_rules
+from gatewatch.llm import exact_dedup, near_duplicates, nearest, packing, surrogates, toxicity, url_rules
 from gatewatch.sources.tables import table_path
 
 #: Which parts of the web may be crawled: host, path, verdict.
@@ -17,6 +17,9 @@ CRAWL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+#: Only for tables of made-up persons; real data needs a secret key of its own.
+SURROGATE_KEY = "sample data"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -27,6 +30,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, personal data replaced by surrogates."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key=SURROGATE_KEY)
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, learned from three quarters of the labels."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
