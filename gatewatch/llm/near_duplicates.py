@@ -19,7 +19,7 @@ shingles of their texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ def _parity_map(elements: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def _may_link(sizes: np.ndarray, maps: list[bytes], percent: int) -> np.ndarray:
+def _may_link(sizes: np.ndarray, maps: Sequence[bytes], percent: int) -> np.ndarray:
     """Which pairs sizes and parity maps allow to be linked, as a matrix."""
     width = min(map(len, maps))
     folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, width), axis=0) for m in maps])
@@ -142,21 +142,26 @@ def _pairs_across(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent
         for batch in batches:
             batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             edges = np.flatnonzero((batch[keys].to_numpy()[1:] != batch[keys].to_numpy()[:-1]).any(axis=1)) + 1
+            yield compared(batch, edges)
             rest = batch.iloc[edges[-1] if len(edges) else 0:]  # may go on in the next batch
-            yield from map(compared, np.split(np.arange(len(batch) - len(rest)), edges[:-1]), [batch] * len(edges))
         if rest is not None:
-            yield compared(np.arange(len(rest)), rest)
-
-    def compared(rows: np.ndarray, batch: pd.DataFrame) -> pd.DataFrame:
-        group = batch.iloc[rows]
-        ids, owners, blocks = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-        wanted = owners[:, None] != owners
-        if len(group) and group["low"].iloc[0] != group["high"].iloc[0]:
-            wanted &= blocks[:, None] != blocks
-        if wanted.any():
-            wanted &= _may_link(group["n_shingles"].to_numpy(), group["parity"].tolist(), percent)
-        a, b = np.nonzero(wanted & (ids[:, None] < ids))
-        return pd.DataFrame({"a": ids[a], "b": ids[b]}, dtype=np.int64)
+            yield compared(rest, np.array([len(rest)]))
+
+    def compared(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        """Promising pairs of each stretch of rows that ends at one of ``edges``."""
+        ids, owners, blocks, sizes, parity, low, high = (
+            rows[c].to_numpy() for c in ("doc_id", "component", "block", "n_shingles", "parity", "low", "high"))
+        found, start = [np.zeros((0, 2), dtype=np.int64)], 0
+        for end in edges:
+            here = slice(start, end)
+            wanted = (owners[here, None] != owners[here]) & (ids[here, None] < ids[here])
+            if end > start and low[start] != high[start]:
+                wanted &= blocks[here, None] != blocks[here]
+            if wanted.any():
+                a, b = np.nonzero(wanted & _may_link(sizes[here], parity[here], percent))
+                found.append(np.column_stack([ids[here][a], ids[here][b]]))
+            start = end
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     keys = ["signature", "low", "high"]
     owner = F.coalesce("component", "doc_id").alias("component")

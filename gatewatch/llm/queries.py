@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm import exact_dedup, near_duplicates, nearest, packing, surrogates, toxicity, url_rules
+from gatewatch.llm import (exact_dedup, main_text, near_duplicates, nearest, packing, piece_codec, surrogates,
+                           token_counts, toxicity, url_rules)
 from gatewatch.sources.tables import table_path
 
 #: Which parts of the web may be crawled: host, path, verdict.
@@ -30,6 +31,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has."""
+    return token_counts.token_counts(_table(spark, folder, "documents"))
+
+
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, personal data replaced by surrogates."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -63,3 +69,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address may be crawled, and by which rule."""
     return url_rules.judged_urls(_table(spark, folder, "pages"), CRAWL_RULES)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.main_texts(_table(spark, folder, "pages"))
+
+
+def documents_as_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the text they decode to."""
+    return piece_codec.decoded(piece_codec.encoded(_table(spark, folder, "documents")))

@@ -8,6 +8,7 @@ _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(1, 2**63, size=256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = _RANDOM.integers(1, 2**62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 CHUNK_BYTES = 1 << 20
@@ -48,12 +49,12 @@ def word_numbers(text: str) -> np.ndarray:
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
-    """The distinct runs of ``width`` words, sorted; a shorter text is one run, a text without words none."""
+    """The distinct runs of ``width`` words (64 at most), sorted; a shorter text is one run, a text without words none."""
     words = word_numbers(text)
     if not len(words):
         return words
     runs = max(1, len(words) - width + 1)
     total = np.full(runs, min(width, len(words)), dtype=np.uint64)
-    for i in range(min(width, len(words))):
-        total = mixed(total + words[i:i + runs])
-    return np.unique(total)
+    for i, factor in enumerate(_PLACE[:min(width, len(words))]):
+        total += words[i:i + runs] * factor
+    return np.unique(mixed(total))

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -240,6 +241,20 @@ def fitted_tagger(docs: DataFrame, labels: DataFrame, per_label: int = 1500, lon
     return trained_tagger(rows["text"].tolist(), toxic, importance)
 
 
+def without_toxic(docs: DataFrame, tagger: SpanTagger, least: float = 0.3, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                part = batch.slice(start, SLICE)
+                scores, _ = shared.value.tag([text or "" for text in part.column(text_column).to_pylist()])
+                yield part.filter(pa.array(scores < least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity(docs: DataFrame, tagger: SpanTagger, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, score, spans`` of every row: the chance that it is toxic, and the offending character ranges.
 
