@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewatch.llm.common import hashed_sample
+
 BREAKING = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select "
@@ -244,8 +246,8 @@ def main_texts(pages: DataFrame, sample_pages: int = 300, longest: int = 20_000,
     """
     source = F.coalesce(F.col(html_column), F.lit(""))
     rows = pages.select(F.col(id_column).cast("string").alias("page_id"), F.col(url_column).alias("url"), source.alias("html"))
-    sample = (rows.where(F.char_length("html").between(1, longest)).orderBy(F.xxhash64("html"), "page_id")
-              .limit(sample_pages).select("html").toPandas()["html"])
+    sample = (rows.where(F.char_length("html").between(1, longest)).select("html"))
+    sample = hashed_sample(sample, "html", sample_pages).toPandas()["html"]
     labeller = pages.sparkSession.sparkContext.broadcast(trained_labeller(sample.tolist()))  # a fixed number of weights
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

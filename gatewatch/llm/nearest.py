@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatewatch.llm.common import hashed_sample
 from gatewatch.session import saved
 
 
@@ -132,7 +133,7 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
     vectors = saved(spread.withColumn("first", least("salt")).where("first").groupBy("vector")
                     .agg(F.slice(F.array_sort(F.collect_list("vec_id")), 1, k + 1).alias("vec_ids")), "distinct-vectors")
 
-    sample = vectors.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").toPandas()["vector"]
+    sample = hashed_sample(vectors.select("vector"), "vector", sample_rows).toPandas()["vector"]
     width = max(map(len, sample), default=1)
     points = np.array([v for v in sample if len(v) == width], dtype=np.float64).reshape(-1, width)
     share = len(points) / max(vectors.count(), 1)

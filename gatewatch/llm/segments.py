@@ -27,7 +27,7 @@ import numpy as np
 from gatewatch.llm.shingles import mixed
 
 #: What a chance meeting costs against one more signature.
-CHANCE_COST = 1000
+CHANCE_COST = 200
 
 
 @dataclass(frozen=True)
