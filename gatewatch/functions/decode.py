@@ -52,10 +52,16 @@ def payload_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object (nothing after it)."""
+    """True when ``text`` is one complete JSON object (nothing after it).
+
+    Spark's JSON functions stop reading after the first value.  Wrapped in an
+    array and in an object, the text must be the only value of either: what
+    could close one early is an error in the other.
+    """
     trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    return (F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-            & F.json_object_keys(text).isNotNull())
+    alone = ((F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), trimmed, F.lit("}")))) == 1))
+    return F.coalesce(trimmed.startswith("{") & alone, F.lit(False))
 
 
 def decode_fields(text: Column, schema: T.StructType) -> Column:
@@ -76,7 +82,9 @@ def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
             F.col("timestamp").alias("bus_timestamp"), F.col("gateway_id")]
     if keep_value:
         cols.append(text.alias("payload"))
-    decoded = records.select(*cols, event.alias("e"))
+    # A generator keeps Spark from merging the projections, which would parse
+    # the payload again for every field that is used.
+    decoded = records.select(*cols, F.explode_outer(F.array(event)).alias("e"))
     decoded = decoded.select(*[c for c in decoded.columns if c != "e"],
                              *[F.col("e")[n].alias(n) for n in EVENT_COLUMNS])
     return decoded.withColumn("event_timestamp", parse_event_time(F.col("timestamp")))

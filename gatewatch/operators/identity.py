@@ -1,48 +1,33 @@
 """Device identities: connected components of the address-MAC graph.
 
-Per gateway, addresses and MACs listed together in any poll are joined by
-an edge; an identity is a connected component, however long the chain of
-shared addresses and MACs.  Components are found by iterative minimum-label
-propagation with DataFrame joins and aggregates: every address starts with
-its own text as label, each MAC takes the smallest label of its addresses,
-each address the smallest label of its MACs, until no label changes.  The
-label is then the smallest address of the component.  Each round's labels
-are checkpointed to the session's checkpoint folder, so lineage stays short
-and a lost executor costs at most one round.
+Per gateway, addresses and MACs listed together in any poll are joined by a
+link; an identity is a connected component, however long the chain of shared
+addresses and MACs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.functions.text import mac_key
+from gatewatch.operators.components import connected_components
 
-MAX_ROUNDS = 64
+# Addresses sort before MACs, so a component is named by its smallest address.
+ADDRESS, MAC = "address", "mac"
 
 
-def identity_groups(snapshots: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _node(kind: str, name: Column) -> Column:
+    return F.struct("gateway_id", F.lit(kind).alias("kind"), name.alias("name"))
+
+
+def identity_groups(snapshots: DataFrame) -> DataFrame:
     """``gateway_id, device_ip, group_ip, group_ips, group_macs`` per address."""
-    edges = snapshots.select("gateway_id", "device_ip",
-                             mac_key(F.col("device_mac")).alias("mac")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("gateway_id", "device_ip").distinct().withColumn("label", F.col("device_ip"))
-    mac_labels = None
-    for _ in range(max_rounds):
-        mac_labels = edges.join(labels, ["gateway_id", "device_ip"]).groupBy("gateway_id", "mac").agg(
-            F.min("label").alias("label"))
-        fresh = edges.join(mac_labels, ["gateway_id", "mac"]).groupBy("gateway_id", "device_ip").agg(
-            F.min("label").alias("label")).checkpoint()
-        changed = fresh.alias("n").join(labels.alias("o"), ["gateway_id", "device_ip"]).filter(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = fresh
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    mac_labels = edges.join(labels, ["gateway_id", "device_ip"]).groupBy("gateway_id", "mac").agg(
-        F.min("label").alias("label"))
-    ips = labels.groupBy("gateway_id", "label").agg(F.count(F.lit(1)).alias("group_ips"))
-    macs = mac_labels.groupBy("gateway_id", "label").agg(F.count(F.lit(1)).alias("group_macs"))
-    out = labels.join(ips, ["gateway_id", "label"]).join(macs, ["gateway_id", "label"])
-    return out.select("gateway_id", "device_ip", F.col("label").alias("group_ip"), "group_ips", "group_macs")
+    pairs = snapshots.select(_node(ADDRESS, F.col("device_ip")).alias("address"),
+                             _node(MAC, mac_key(F.col("device_mac"))).alias("mac"))
+    members = connected_components(pairs, "address", "mac")
+    sizes = members.groupBy("component").agg(F.count_if(F.col("node.kind") == ADDRESS).alias("group_ips"),
+                                             F.count_if(F.col("node.kind") == MAC).alias("group_macs"))
+    return members.where(F.col("node.kind") == ADDRESS).join(sizes, "component").select(
+        "node.gateway_id", F.col("node.name").alias("device_ip"), F.col("component.name").alias("group_ip"),
+        "group_ips", "group_macs")

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewatch.functions.decode import (ARRIVAL_ORDER, BRONZE_COLUMNS, EVENT_COLUMNS,
-                                        decode_records)
+from gatewatch.functions.decode import ARRIVAL_ORDER, BRONZE_COLUMNS, decode_records
 from gatewatch.sources.bus import distinct_records
 
 # Silver table of each routed event type.  Alerts and unknown types are
@@ -116,6 +115,3 @@ GOLD_TABLES = {
     "gold_hourly_bandwidth": ("bandwidth_usage", hourly_bandwidth),
 }
 
-
-def event_payload_columns() -> list[str]:
-    return list(EVENT_COLUMNS)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatewatch.operators import captures
+from gatewatch.plans.publishing import DNS_EPOCH_FIELDS, DNS_FIELDS, published
+from gatewatch.session import run_folder
+from gatewatch.sources.bus import DNS_RAW_TOPIC, DNS_TOPIC
 from gatewatch.sources.tables import read_table
 
 FLOW_COLUMNS = ["gateway_id", "seq", "device_ip", "bytes_sent", "bytes_received", "packets_sent",
@@ -25,14 +29,19 @@ def flow_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
     return captures.top_talkers(captures.flow_usage(_lines(spark, folder)), 5)
 
 
-def dns_collector(spark: SparkSession, folder: str) -> DataFrame:
-    """DNS query events from capture lines, contract-checked."""
-    return captures.dns_query_events(captures.parsed_dns_lines(_lines(spark, folder)))
+def dns_collector(spark: SparkSession, folder: str, bus_folder: str | None = None,
+                  reject_path: str | None = None) -> DataFrame:
+    """DNS query events from capture lines, contract-checked and published; lines that can't be parsed are kept."""
+    parsed = captures.parsed_dns_lines(_lines(spark, folder))
+    captures.dns_rejects(parsed).write.mode("append").parquet(reject_path or run_folder(spark, "dns-rejects"))
+    return published(captures.dns_query_events(parsed), DNS_TOPIC, DNS_FIELDS, bus_folder)
 
 
-def dns_epoch_producer(spark: SparkSession, folder: str) -> DataFrame:
-    """Epoch-timed DNS events of lines with both fields non-empty."""
-    return captures.dns_epoch_events(captures.parsed_dns_lines(_lines(spark, folder)))
+def dns_epoch_producer(spark: SparkSession, folder: str, bus_folder: str | None = None) -> DataFrame:
+    """Epoch-timed DNS events of lines with both fields non-empty, published."""
+    events = captures.dns_epoch_events(captures.parsed_dns_lines(_lines(spark, folder)))
+    messages = events.withColumn("timestamp", F.col("epoch_seconds"))
+    return published(messages, DNS_RAW_TOPIC, DNS_EPOCH_FIELDS, bus_folder).select(*events.columns)
 
 
 def dns_reject_rate(spark: SparkSession, folder: str) -> DataFrame:

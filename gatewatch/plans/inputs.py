@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatewatch.functions.decode import decode_records
 from gatewatch.operators import lakehouse
 from gatewatch.sources.bus import EVENT_TOPICS
 from gatewatch.sources.tables import read_table
@@ -22,8 +23,12 @@ def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with their record columns, built in batch."""
-    return lakehouse.silver(bronze_rows(spark, folder))
+    """Silver rows with their record columns, built in batch.
+
+    Copies of a record are repeats of its event too, so silver's own
+    deduplication removes them; the payloads are never shuffled.
+    """
+    return lakehouse.silver(decode_records(event_records(spark, folder)))
 
 
 def silver_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatewatch.functions.decode import BRONZE_COLUMNS, RECORD_COLUMNS
 from gatewatch.operators import lakehouse
 from gatewatch.plans.inputs import event_records, silver_rows
-from gatewatch.session import run_folder
+from gatewatch.session import run_folder, saved
 from gatewatch.sources import sinks
 from gatewatch.sources.tables import stream_table
 from gatewatch.streaming import pipeline
@@ -25,9 +25,10 @@ def ingest_bronze(spark: SparkSession, folder: str, bronze_path: str, checkpoint
     run_to_end(pipeline.start_bronze(bus, bronze_path, checkpoint))
 
 
-def refresh_silver(spark: SparkSession, bronze_path: str, silver_root: str, checkpoint_root: str) -> None:
-    """Run the three silver streams over bronze until caught up."""
-    for q in pipeline.start_silver(spark, bronze_path, silver_root, checkpoint_root):
+def refresh_silver(spark: SparkSession, bronze_path: str, silver_root: str, checkpoint_root: str,
+                   tables: tuple[str, ...] = lakehouse.SILVER_TABLES) -> None:
+    """Run the silver streams of ``tables`` over bronze until caught up."""
+    for q in pipeline.start_silver(spark, bronze_path, silver_root, checkpoint_root, tables=tables):
         run_to_end(q)
 
 
@@ -136,11 +137,15 @@ def bronze_backfill(spark: SparkSession, folder: str, start=None, end=None) -> D
 
 # ------------------------------------------------------------------ replay
 
-def topic_routed_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver events serialised to their family topics as JSON, keyed by device."""
-    return sinks.routed_bus_rows(silver_rows(spark, folder))
+def topic_routed_publish(spark: SparkSession, folder: str, bus_folder: str | None = None) -> DataFrame:
+    """Silver events published to their family topics as JSON, keyed by device."""
+    messages = saved(sinks.routed_bus_rows(silver_rows(spark, folder)), "replayed-events")
+    sinks.write_bus_folder(messages, bus_folder or run_folder(spark, "bus"))
+    return messages.select("topic", "key", "value")
 
 
-def event_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver events wrapped as ``event_type, timestamp, data`` envelopes."""
-    return sinks.archive_envelopes(silver_rows(spark, folder))
+def event_archive(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
+    """Silver events appended to the JSON-lines archive as ``event_type, timestamp, data`` envelopes."""
+    envelopes = saved(sinks.archive_envelopes(silver_rows(spark, folder)), "envelopes")
+    sinks.append_json_lines(envelopes, archive_path or run_folder(spark, "archive"))
+    return envelopes

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.operators import models
-from gatewatch.plans.inputs import silver_rows
 from gatewatch.operators.lakehouse import silver_of
-from gatewatch.session import checkpoint_root
+from gatewatch.plans.inputs import silver_rows
+from gatewatch.session import saved
 
 
 def learned_device_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Per device-hour behaviour scores against each device's learned baseline."""
+    """Per device-hour behaviour scores against the device's earlier hours."""
     silver = silver_rows(spark, folder)
-    feats = models.hourly_features(silver_of(silver, "dns_activity"), silver_of(silver, "bandwidth_usage"))
-    # Features are read three times (fit, fleet baseline, scoring); checkpoint
-    # them once to the shared folder so silver is not rebuilt for each.
-    checkpoint_root(spark)
-    feats = feats.checkpoint()
-    return models.score(feats, models.fit(feats))
+    features = models.hourly_features(silver_of(silver, "dns_activity"), silver_of(silver, "bandwidth_usage"))
+    # Read twice, for the device's history and the fleet's.
+    return models.score(saved(features, "hourly-features"))

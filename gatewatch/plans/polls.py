@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gatewatch.functions.eventtime import naive_micros_text
 from gatewatch.operators import captures, identity, neighbors
+from gatewatch.plans.publishing import CONNECTION_FIELDS, published
+from gatewatch.sources.bus import CONNECTION_TOPIC, DEVICE_TOPIC
 from gatewatch.sources.tables import read_table
 
 
@@ -24,9 +26,9 @@ def gateway_poll_health(spark: SparkSession, folder: str) -> DataFrame:
     return neighbors.poll_health(_polls(spark, folder))
 
 
-def connection_collector(spark: SparkSession, folder: str) -> DataFrame:
-    """Connect and disconnect events from successive polls, contract-checked."""
-    return neighbors.presence_changes(_polls(spark, folder))
+def connection_collector(spark: SparkSession, folder: str, bus_folder: str | None = None) -> DataFrame:
+    """Connect and disconnect events from successive polls, contract-checked and published."""
+    return published(neighbors.presence_changes(_polls(spark, folder)), CONNECTION_TOPIC, CONNECTION_FIELDS, bus_folder)
 
 
 def device_presence_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +90,13 @@ def discovery_events(spark: SparkSession, folder: str) -> DataFrame:
     return found.unionByName(packets)
 
 
-def device_tracker(spark: SparkSession, folder: str) -> DataFrame:
-    """First-seen devices plus one activity event per packet line."""
+def device_tracker(spark: SparkSession, folder: str, bus_folder: str | None = None) -> DataFrame:
+    """First-seen devices plus one activity event per packet line, published."""
     seen = neighbors.device_seen_events(neighbors.first_seen_pairs(_polls(spark, folder))).select(
         "event_type", "gateway_id", "seq", "timestamp", "ip", "mac", "state",
         F.lit(None).cast("string").alias("raw_log"))
     activity = captures.packet_activity(read_table(spark, folder, "capture_lines")).select(
         "event_type", "gateway_id", "seq", "timestamp", F.lit(None).cast("string").alias("ip"),
         F.lit(None).cast("string").alias("mac"), F.lit(None).cast("string").alias("state"), "raw_log")
-    return seen.unionByName(activity)
+    fields = ["event_type", "timestamp", "ip", "mac", "state", "raw_log"]
+    return published(seen.unionByName(activity), DEVICE_TOPIC, fields, bus_folder, key="ip")

@@ -51,6 +51,7 @@ SCHEMAS = {
     "neighbor_polls": NEIGHBOR_POLLS_SCHEMA,
     "capture_lines": CAPTURE_LINES_SCHEMA,
     "interface_counters": INTERFACE_COUNTERS_SCHEMA,
+    "uplink_counters": INTERFACE_COUNTERS_SCHEMA,
 }
 
 
@@ -78,5 +79,5 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 
 
 def stream_glob(folder: str, name: str) -> str:
-    """Glob that matches the table whether it is one file or a folder."""
-    return f"{folder.rstrip('/')}/{{{name}.parquet,{name}.parquet/*.parquet}}"
+    """Pattern that matches the table itself, be it one file or a folder; a stream needs one to read a single file."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 import uuid
 
-from pyspark.sql import functions as F
-
 from conftest import bus
-from gatewatch.operators import identity, lakehouse, models, neighbors
+from gatewatch.operators import identity, lakehouse, neighbors
 from gatewatch.plans import lakehouse as lakehouse_jobs
 from gatewatch.sources import sinks
 from gatewatch.sources.tables import read_table
@@ -66,21 +65,26 @@ def test_identity_chain(spark):
                    "10.0.0.3": ("10.0.0.1", 3, 2), "10.0.0.4": ("10.0.0.4", 1, 1)}
 
 
-def test_model_flags_held_out_spikes(spark):
-    start = dt.datetime(2026, 3, 1)
-    rows = []
-    for dev in range(6):
-        for h in range(72):
-            rows.append((f"10.0.0.{dev}", start + dt.timedelta(hours=h), 5 + (h % 3), 2, 1000 + 10 * (h % 5)))
-    spikes = {("10.0.0.1", 70), ("10.0.0.4", 71)}
-    rows = [(d, t, 400 if (d, int((t - start).total_seconds() // 3600)) in spikes else q, n, b)
-            for d, t, q, n, b in rows]
-    feats = spark.createDataFrame(rows, "device_ip string, hour_start timestamp, dns_queries bigint, "
-                                        "dns_domains bigint, bytes_moved bigint")
-    model = models.fit(feats, train_until=start + dt.timedelta(hours=60))
-    flagged = {(r.device_ip, int((r.hour_start - start).total_seconds() // 3600))
-               for r in models.score(feats, model).filter("is_anomaly").collect()}
-    assert flagged == spikes
+def test_identity_chain_of_a_thousand(spark):
+    pairs = [("g", f"ip{i:04}", f"m{j:04}") for i in range(1000) for j in (i, i + 1)]
+    got = identity.identity_groups(spark.createDataFrame(pairs, "gateway_id string, device_ip string, device_mac string"))
+    assert {tuple(r)[2:] for r in got.collect()} == {("ip0000", 1000, 1001)} and got.count() == 1000
+
+
+def test_model_flags_spikes_of_each_gateways_device(spark, tmp_path):
+    """Spikes planted in raw records are flagged, on the gateway where they happened."""
+    from gatewatch.plans.models import learned_device_anomaly_model
+    start, rows = dt.datetime(2026, 3, 5), []
+    for hour in range(60):
+        for gateway in ("g1", "g2"):
+            for i in range(60 if (gateway, hour) == ("g1", 50) else 3 + hour % 2):
+                when = (start + dt.timedelta(hours=hour, seconds=i)).strftime("%Y-%m-%dT%H:%M:%SZ")
+                event = {"event_type": "DNS_QUERY", "device_ip": "10.0.0.1", "domain": f"d{i % 3}.com", "query_type": "A",
+                         "timestamp": when}
+                rows.append(("dns_activity_events", event, when, 0, len(rows), gateway))
+    bus(spark, rows).write.parquet(f"{tmp_path}/bus_messages.parquet")
+    flagged = learned_device_anomaly_model(spark, str(tmp_path)).filter("is_anomaly").collect()
+    assert [(r.gateway_id, r.hour_start) for r in flagged] == [("g1", start + dt.timedelta(hours=50))]
 
 
 def test_routed_publish_round_trip(spark):
@@ -113,21 +117,40 @@ def test_backfill_replaces_only_its_range(spark):
         assert got == ["B.com", "a.com", "c.com"]
 
 
-def test_producers_round_trip_through_bronze(spark, data_root):
-    from gatewatch.plans import producers
+def test_published_events_reach_bronze(spark, data_root, tmp_path):
+    """What the collectors publish, twice, is what the bronze stream reads."""
     from gatewatch.plans.captures import dns_collector
+    from gatewatch.plans.counters import bandwidth_collector
     from gatewatch.plans.polls import connection_collector
+    folder, sent = os.path.join(data_root, "sf0.001"), 0
+    for job in (connection_collector, dns_collector, bandwidth_collector, connection_collector):
+        sent += job(spark, folder, bus_folder=str(tmp_path)).count()
+        time.sleep(1.1)  # offsets of later calls start from their second
+    bronze = lakehouse_jobs.bronze_ingest(spark, str(tmp_path))
+    assert bronze.count() == sent
+    assert bronze.filter("event_type is null or event_timestamp is null").count() == 0
+
+
+def test_written_outputs_equal_returned_rows(spark, data_root, tmp_path):
+    from gatewatch.plans import gold, quality
     folder = os.path.join(data_root, "sf0.001")
-    messages = producers.producer_messages(spark, folder)
-    bus_rows = messages.select("topic", "key", "value", F.lit(0).alias("partition"),
-                               F.monotonically_increasing_id().alias("offset"),
-                               F.lit(dt.datetime(2026, 3, 5)).cast("timestamp").alias("timestamp"),
-                               F.lit("gw").alias("gateway_id"))
-    decoded = lakehouse.bronze(bus_rows)
-    conn = decoded.filter(F.col("topic") == "connection_events")
-    assert conn.count() == connection_collector(spark, folder).count()
-    assert conn.filter(F.col("event_timestamp").isNull()).count() == 0
-    dns = decoded.filter(F.col("topic") == "dns_activity_events")
-    assert dns.count() == dns_collector(spark, folder).count()
-    raw = decoded.filter(F.col("topic") == "dns_capture_raw")
-    assert raw.filter(F.col("event_timestamp").isNull()).count() == 0
+    for job in (gold.gold_device_usage_summary, gold.gold_top_domains, gold.gold_hourly_bandwidth):
+        returned = job(spark, folder, gold_root=str(tmp_path))
+        written = spark.read.parquet(f"{tmp_path}/{job.__name__}")
+        assert returned.count() == written.count() > 0 and written.exceptAll(returned).isEmpty()
+    verdicts = quality.validate_events(spark, folder, quarantine_path=f"{tmp_path}/quarantine")
+    assert verdicts.filter("not is_valid").count() == spark.read.parquet(f"{tmp_path}/quarantine").count() > 0
+    envelopes = lakehouse_jobs.event_archive(spark, folder, archive_path=f"{tmp_path}/archive")
+    assert spark.read.text(f"{tmp_path}/archive").count() == envelopes.count() > 0
+    messages = lakehouse_jobs.topic_routed_publish(spark, folder, bus_folder=str(tmp_path))
+    assert read_table(spark, str(tmp_path), "bus_messages").select(*messages.columns).exceptAll(messages).isEmpty()
+
+
+def test_table_of_several_files_streams_each_row_once(spark, data_root, tmp_path):
+    from gatewatch.plans.streams import stream_table
+    table = read_table(spark, os.path.join(data_root, "sf0.001"), "interface_counters")
+    table.repartition(4).write.parquet(f"{tmp_path}/interface_counters.parquet")
+    query = (stream_table(spark, str(tmp_path), "interface_counters").writeStream.format("memory")
+             .queryName("streamed_once").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("streamed_once").count() == table.count()

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from gatewatch.plans import alerts, captures, counters, domains, gold, polls, quality, sessions, usage
+from gatewatch.operators import lakehouse
+from gatewatch.plans import alerts, captures, counters, domains, gold, inputs, polls, quality, sessions, usage
 
 BATCH_JOBS = {
     "alerts": [alerts.anomaly_alerts_batch, alerts.activity_monitor, alerts.dns_first_crossing,
@@ -48,7 +49,16 @@ def test_topic_and_tool_filters_reach_the_scan(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = plan_of(usage.bandwidth_totals_with_defaults(spark, folder))
     assert "PushedFilters: [In(topic" in plan
-    plan = plan_of(captures.dns_collector(spark, folder))
+    plan = plan_of(captures.dns_reject_rate(spark, folder))
     assert "PushedFilters: [" in plan and "EqualTo(tool,tshark)" in plan
     skew = plan_of(polls.gateway_clock_skew(spark, folder))
     assert "output" not in skew.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_silver_parses_once_and_shuffles_events_only(spark, data_root):
+    """Events are filtered by type before the only shuffle below the aggregate's."""
+    silver = lakehouse.silver_of(inputs.silver_rows(spark, os.path.join(data_root, "sf0.001")), "bandwidth_usage")
+    plan = plan_of(lakehouse.hourly_bandwidth(silver))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("from_json") == plan.count("Generate explode(array(") == 1
+    assert plan.rindex("BANDWIDTH_USAGE") > plan.rindex("Exchange hashpartitioning")
