@@ -95,6 +95,19 @@ def searched_leaves(forest: list[Tree], query: np.ndarray, count: int) -> list[t
     return found
 
 
+def leaves_for_recall(forest: list[Tree], sample: np.ndarray, k: int, recall: float, rng: np.random.Generator) -> int:
+    """How many leaves a search must visit to find ``recall`` of the true neighbours within the sample."""
+    total = sum(len(tree.offsets) + 1 for tree in forest)
+    own = np.stack([tree.leaves(sample) for tree in forest])
+    needed = []
+    for i in rng.choice(len(sample), min(100, len(sample)), replace=False):
+        distances = ((sample - sample[i]) ** 2).sum(axis=1)
+        near = np.argsort(distances)[1:k + 1]
+        visit = {leaf: place for place, leaf in enumerate(searched_leaves(forest, sample[i], total), start=1)}
+        needed += [min(visit[tree, own[tree, j]] for tree in range(len(forest))) for j in near]
+    return int(np.quantile(needed, recall, method="higher")) if needed else 1
+
+
 def _usable(vector: Column) -> Column:
     """Not null, finite throughout and not all zeros."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
@@ -106,8 +119,8 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id",
-                      vector_column: str = "embedding", trees: int = 6, leaf_rows: int = 256,
-                      search_leaves: int = 48, sample_rows: int = 50_000, seed: int = 0) -> DataFrame:
+                      vector_column: str = "embedding", trees: int = 4, leaf_rows: int = 256,
+                      recall: float = 0.95, sample_rows: int = 50_000, seed: int = 0) -> DataFrame:
     """The ``k`` rows found nearest to each row that ``is_query`` marks, by Euclidean distance.
 
     Every other row is a candidate; ties go to the smaller id.  Vectors that
@@ -119,6 +132,8 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
     a hash of the vector.  A leaf holds about ``leaf_rows`` vectors; once
     the table is so large that a leaf of the sample would be under four
     vectors, leaves grow, and ``sample_rows`` should grow with the table.
+    A search visits as many leaves as would find ``recall`` of the true
+    neighbours in the sample.
 
     Returns ``query_id, rank, vec_id, score``: ``rank`` from 1, ``score`` the
     exact distance in double precision.
@@ -139,6 +154,7 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
     share = len(points) / max(vectors.count(), 1)
     rng = np.random.default_rng(seed)
     forest = [grown_tree(points, max(4, round(leaf_rows * share)), rng) for _ in range(trees)]
+    search_leaves = leaves_for_recall(forest, points, k, recall, rng)
     shared = table.sparkSession.sparkContext.broadcast(forest)  # bounded by sample_rows
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,16 +171,25 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
             yield batch.assign(tree=[t for t, _ in batch["leaf"]], leaf=[leaf for _, leaf in batch["leaf"]])
 
     def ranked(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        """The nearest rows in one leaf, as one row per query."""
         found = []
         if len(queries) and len(members):
             matrix = _matrix(members["vector"])
+            ids = np.concatenate(members["vec_ids"].tolist())
+            owner = np.repeat(np.arange(len(members)), members["vec_ids"].map(len))
             for number, query in zip(queries["query"], _matrix(queries["vector"])):
-                distances = np.sqrt(((matrix - query) ** 2).sum(axis=1))
-                # All that tie with the last place stay; which ids win is decided after merging.
-                last = np.partition(distances, min(k, len(distances) - 1))[min(k, len(distances) - 1)]
-                near = distances <= last
-                found.append(pd.DataFrame({"query": number, "score": distances[near], "vec_ids": members["vec_ids"][near]}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "score": [], "vec_ids": []})
+                scores = np.sqrt(((matrix - query) ** 2).sum(axis=1))[owner]
+                last = min(k, len(scores) - 1)
+                near = np.flatnonzero(scores <= np.partition(scores, last)[last])
+                near = near[np.lexsort((ids[near], scores[near]))[:k + 1]]
+                found.append((number, scores[near], ids[near]))
+        return pd.DataFrame(found, columns=["query", "scores", "vec_ids"])
+
+    def merged(leaves: pd.DataFrame) -> pd.DataFrame:
+        """The nearest of what a query's leaves found; trees overlap."""
+        pairs = pd.DataFrame({"query": leaves["query"].iloc[0], "score": np.concatenate(leaves["scores"].tolist()),
+                              "vec_id": np.concatenate(leaves["vec_ids"].tolist())})
+        return pairs.drop_duplicates().sort_values(["score", "vec_id"]).head(k + 1)
 
     same_width = vectors.where(F.size("vector") == width)
     asked = (rows.where("is_query and vec_id is not null").where(F.size("vector") == width)
@@ -174,11 +199,9 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
     index = same_width.mapInPandas(indexed, "vector array<double>, vec_ids array<long>, tree int, leaf long")
     plans = searches.mapInPandas(planned, "vector array<double>, query long, tree int, leaf long")
     found = (plans.groupBy("tree", "leaf").cogroup(index.groupBy("tree", "leaf"))
-             .applyInPandas(ranked, "query long, score double, vec_ids array<long>"))
-    place = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
-    merged = (found.distinct().select("query", "score", F.explode("vec_ids").alias("vec_id"))
-              .withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
+             .applyInPandas(ranked, "query long, scores array<double>, vec_ids array<long>"))
+    best = found.groupBy("query").applyInPandas(merged, "query long, score double, vec_id long")
     queries = asked.join(searches, "vector").select(F.col("vec_id").alias("query_id"), "query")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (queries.join(merged, "query").where("vec_id != query_id").withColumn("rank", rank)
+    return (queries.join(best, "query").where("vec_id != query_id").withColumn("rank", rank)
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -40,12 +40,13 @@ def _stems(word: str) -> set[str]:
     return {word, *(word[:n] + "-" for n in PREFIXES if len(word) >= n)} - {""}
 
 
-def cue_stems(toxic: list, clean: list, stems_of: Callable[..., set[str]], least_gain: int = 10,
+def cue_stems(toxic: list, clean: list, stems_of: Callable[..., set[str]], least_gain: int = 5,
               odds: float = 20.0) -> set[str]:
     """Stems that explain the toxic documents, chosen greedily; ``stems_of`` gives a document's stems.
 
     A stem must be ``odds`` times as frequent in toxic as in clean documents
-    and account for ``least_gain`` documents that no earlier one does.
+    and account for ``least_gain`` documents that no earlier one does, or for
+    one if four times as many toxic documents have it.
     """
     in_toxic = Counter(stem for doc in toxic for stem in stems_of(doc))
     in_clean = Counter(stem for doc in clean for stem in stems_of(doc) if in_toxic[stem] >= least_gain)
@@ -61,7 +62,8 @@ def cue_stems(toxic: list, clean: list, stems_of: Callable[..., set[str]], least
         best = max(open_, key=lambda stem: (len(open_[stem]), len(stem), stem))
         explained = open_.pop(best)
         cues.add(best)
-        open_ = {stem: left for stem, docs in open_.items() if len(left := docs - explained) >= least_gain}
+        open_ = {stem: left for stem, docs in open_.items()
+                 if len(left := docs - explained) >= (1 if in_toxic[stem] >= 4 * least_gain else least_gain)}
     return cues
 
 
@@ -138,8 +140,8 @@ class SpanTagger:
         return scores, np.split(chances, starts[1:])
 
 
-def trained_tagger(texts: list[str], toxic: list[bool], importance: dict[bool, float], window: int = 40,
-                   rounds: int = 6, rate: float = 0.5, seed: int = 0) -> SpanTagger:
+def trained_tagger(texts: list[str], toxic: list[bool], importance: dict[bool, float], window: int = 80,
+                   steps: int = 250, rate: float = 0.5, seed: int = 0) -> SpanTagger:
     """Fit the field on stretches of ``window`` words, then the document score on the whole texts.
 
     ``importance`` is how many documents each text of a label stands for.
@@ -163,9 +165,9 @@ def trained_tagger(texts: list[str], toxic: list[bool], importance: dict[bool, f
             stretches.append((words[begin:begin + window], tags[begin:begin + window]))
     features = {word: tagger.features(word) for words, _ in stretches for word in words}
     seen, seen_change = np.full(FEATURES, 1e-8), np.full((2, 2), 1e-8)
-    for _ in range(rounds):
-        order = rng.permutation(len(stretches))
-        for batch in np.array_split(order, -(-len(order) // 128)):
+    batches = -(-len(stretches) // 128)
+    for _ in range(-(-steps // batches)):
+        for batch in np.array_split(rng.permutation(len(stretches)), batches):
             words = [word for i in batch for word in stretches[i][0]]
             tags = np.concatenate([stretches[i][1] for i in batch])
             starts = np.cumsum([0, *(len(stretches[i][0]) for i in batch[:-1])])
