@@ -4,6 +4,9 @@ Each distinct word's substrings, up to the longest piece, are joined to the
 table of pieces.  What matches are the edges of the word's lattice.  Grouped
 by word and sorted by where they end, they are folded into the best path by
 Spark's ``aggregate``.  Documents then look up their words.
+
+Words are shuffled before their lattices are built, so edges, which are many
+times the words, are grouped where they arise.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from gatewatch.llm.vocabulary import SPACE, default_model, unigram_vocabulary
 from gatewatch.session import saved
 
 NO_IDS = "array<int>"
+WORDS_PER_TASK = 20_000  # whose edges are sorted in memory
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -29,14 +33,16 @@ def _byte_values(text: Column) -> Column:
 
 
 def encoded_words(words: DataFrame, path: str) -> DataFrame:
-    """``word, ids``: the best path through each distinct word's lattice.
+    """``word, ids``: the best path through the lattice of each distinct ``word``.
 
     Of paths with equal scores the one with the longest last piece wins.  A
     character without a piece of its own can be spelled in bytes.
     """
     vocabulary = unigram_vocabulary(path)
     longest = max(map(len, vocabulary.pieces))
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+    words = saved(words.select("word").distinct(), "distinct-words")
+    spread = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
+    starts = spread.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     ends = F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("word"))))
     spans = starts.select("word", "start", ends.alias("end")).withColumn(
         "piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start")))
@@ -70,7 +76,7 @@ def encoded(docs: DataFrame, model_path: str | None = None, id_column: str = "do
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), words.alias("words")),
                  "document-words")
     each = rows.select("row", F.posexplode("words").alias("place", "word"))
-    table = saved(encoded_words(each.select("word").distinct(), path), "encoded-words")
+    table = saved(encoded_words(each, path), "encoded-words")
     joined = each.join(table, "word").groupBy("row").agg(
         F.flatten(F.array_sort(F.collect_list(F.struct("place", "ids")))["ids"]).alias("ids"))
     return rows.select("row", "doc_id").join(joined, "row", "left").select(
@@ -81,11 +87,10 @@ def decoded(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``text`` to rows with ``ids``: the encoded text, an empty one for no ids.  Ids outside the vocabulary are skipped."""
     path = model_path or default_model()
     vocabulary = unigram_vocabulary(path)
-    spelled = {id_: piece.replace(SPACE, " ").encode() for piece, (id_, _) in vocabulary.pieces.items()}
-    spelled |= {id_: bytes([byte]) for byte, id_ in enumerate(vocabulary.byte_ids)}
-    table = rows.sparkSession.createDataFrame([(id_, data.hex()) for id_, data in spelled.items()], "id int, hex string")
-    distinct = rows.select("ids").distinct()
-    parts = distinct.select("ids", F.posexplode("ids").alias("place", "id")).join(F.broadcast(table), "id")
-    joined = F.array_join(F.array_sort(F.collect_list(F.struct("place", "hex")))["hex"], "")
-    texts = parts.groupBy("ids").agg(F.substr(F.decode(F.unhex(joined), "UTF-8"), F.lit(2)).alias("text"))
-    return rows.join(texts, "ids", "left").withColumn("text", F.coalesce("text", F.lit("")))
+    spelled = {id_: piece.replace(SPACE, " ").encode().hex() for piece, (id_, _) in vocabulary.pieces.items()}
+    spelled |= {id_: f"{byte:02x}" for byte, id_ in enumerate(vocabulary.byte_ids)}
+    # One constant array with the bytes of each id, in order; its size is the vocabulary's.
+    table = F.split(F.lit(",".join(spelled.get(id_, "") for id_ in range(max(spelled) + 1))), ",")
+    known = F.filter("ids", lambda id_: id_ >= 0)
+    text = F.decode(F.unhex(F.array_join(F.transform(known, lambda id_: F.get(table, id_)), "")), "UTF-8")
+    return rows.withColumn("text", F.coalesce(F.substr(text, F.lit(2)), F.lit("")))
