@@ -129,3 +129,25 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = join_null_safe(b, offsets, [*keys, "_bucket"], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_in_bucket")).cast("bigint")).drop(
         "_bucket", "_w", "_in_bucket", "_offset")
+
+
+def with_latest(rows: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, rank: Sequence[str],
+                value: str) -> DataFrame:
+    """Add ``value`` of the key's latest fact up to each row's time ``at``,
+    however old; of facts at one time the highest ``rank`` counts.  A null
+    key matches nothing.
+
+    Rows and facts meet per key and day, so that a busy key is spread over
+    many tasks.  What a day inherits comes from a summary with one fact per
+    key and day.
+    """
+    known = facts.dropna(subset=[*keys, at])
+    both = known.select(*keys, at, F.struct(at, *rank, value).alias("_fact"), F.lit(False).alias("_is_row")).unionByName(
+        rows.withColumn("_is_row", F.lit(True)), allowMissingColumns=True).withColumn("_day", F.to_date(at))
+    so_far = Window.partitionBy(*keys, "_day").orderBy(at, "_is_row").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = both.groupBy(*keys, "_day").agg(F.max("_fact").alias("_last")).select(
+        *keys, "_day", F.max("_last").over(earlier_days).alias("_inherited"))
+    found = both.withColumn("_latest", F.max("_fact").over(so_far)).filter("_is_row").join(
+        inherited, [*keys, "_day"], "left")
+    return found.select(*rows.columns, F.coalesce("_latest", "_inherited")[value].alias(value))

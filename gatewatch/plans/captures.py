@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.operators import captures
+from gatewatch.functions.text import non_empty
+from gatewatch.operators import captures, neighbors, overview
 from gatewatch.plans.publishing import DNS_EPOCH_FIELDS, DNS_FIELDS, published
 from gatewatch.session import run_folder
 from gatewatch.sources.bus import DNS_RAW_TOPIC, DNS_TOPIC
@@ -29,6 +30,19 @@ def flow_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
     return captures.top_talkers(captures.flow_usage(_lines(spark, folder)), 5)
 
 
+def net_flow_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic per device and day by how much each flow grew between listings of the flow table."""
+    return captures.net_flow_usage(read_table(spark, folder, "flow_polls"))
+
+
+def device_usage_by_mac(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily flow bytes and DNS queries per MAC that held the address at that moment."""
+    queries = captures.parsed_dns_lines(_lines(spark, folder)).filter(
+        F.col("accepted") & non_empty(F.col("device_ip")) & non_empty(F.col("domain")))
+    return overview.usage_by_mac(captures.flow_usage(_lines(spark, folder)), queries,
+                                 neighbors.neighbor_snapshots(read_table(spark, folder, "neighbor_polls")))
+
+
 def dns_collector(spark: SparkSession, folder: str, bus_folder: str | None = None,
                   reject_path: str | None = None) -> DataFrame:
     """DNS query events from capture lines, contract-checked and published; lines that can't be parsed are kept."""

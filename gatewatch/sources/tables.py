@@ -52,6 +52,7 @@ SCHEMAS = {
     "capture_lines": CAPTURE_LINES_SCHEMA,
     "interface_counters": INTERFACE_COUNTERS_SCHEMA,
     "uplink_counters": INTERFACE_COUNTERS_SCHEMA,
+    "flow_polls": NEIGHBOR_POLLS_SCHEMA,
 }
 
 
