@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.functions.decode import BRONZE_COLUMNS, RECORD_COLUMNS
+from gatewatch.functions.eventtime import utc_day
 from gatewatch.operators import lakehouse
 from gatewatch.plans.inputs import event_records, silver_rows
 from gatewatch.session import run_folder, saved
@@ -51,7 +52,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return its sixteen event columns."""
     run = run_folder(spark, "bronze_ingest")
     ingest_bronze(spark, folder, f"{run}/bronze", f"{run}/checkpoints/bronze")
-    return spark.read.schema(pipeline.BRONZE_SCHEMA).parquet(f"{run}/bronze").select(*BRONZE_COLUMNS)
+    return pipeline.read_bronze(spark, f"{run}/bronze").select(*BRONZE_COLUMNS)
 
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,44 +83,62 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return write_gold_tables(spark, f"{run}/silver", f"{run}/gold")
 
 
-# ------------------------------------------------------------------ backfill
+# ------------------------------------------------------------------ bronze upkeep
 
-DATE_COLUMN = "bus_date"
-
-
-def bronze_partition(rows: DataFrame) -> DataFrame:
-    """Bronze rows with their broker-date partition column."""
-    return rows.withColumn(DATE_COLUMN, F.date_format(
-        F.convert_timezone(None, F.lit("UTC"), F.col("bus_timestamp")), "yyyy-MM-dd"))
+def replace_days(rows: DataFrame, bronze_path: str) -> None:
+    """Replace the days of bronze that ``rows`` holds.  Old files go only after all new ones are written."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(pipeline.DATE_COLUMN).parquet(bronze_path))
 
 
 def backfill_bronze(spark: SparkSession, records: DataFrame, bronze_path: str, start, end) -> DataFrame:
-    """Rebuild the bronze rows of broker time ``[start, end)``.
+    """Rebuild the bronze rows of broker time ``[start, end)`` and return them.
 
-    Bronze is partitioned by broker date.  Rows of the range are rebuilt
-    from the bus; rows of the same dates outside the range are carried
-    over from the current table (checkpointed first, so the overwrite does
-    not read what it replaces); dynamic partition overwrite then replaces
-    only those dates.  Rerunning the same range changes nothing.
+    Only the days that the range touches are rewritten; their rows outside
+    the range are carried over.  A day left without rows ends up empty.
+    Rerunning the same range changes nothing.  Stop the bronze stream first.
     """
-    in_range = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))
-    fresh = bronze_partition(lakehouse.bronze(records.filter(in_range)))
-    fresh = fresh.select(*RECORD_COLUMNS, *BRONZE_COLUMNS, DATE_COLUMN)
-    try:
-        current = spark.read.parquet(bronze_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        current = None
-    if current is not None:
-        dates = fresh.select(DATE_COLUMN).distinct()
-        keep = current.join(dates, DATE_COLUMN, "left_semi").filter(
-            (F.col("bus_timestamp") < F.lit(start)) | (F.col("bus_timestamp") >= F.lit(end)))
-        fresh = fresh.unionByName(keep.select(*fresh.columns)).checkpoint()
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_COLUMN).parquet(bronze_path))
-    out = spark.read.parquet(bronze_path)
-    return out.filter((F.col("bus_timestamp") >= F.lit(start)) & (F.col("bus_timestamp") < F.lit(end)))
+    def in_range(column: str) -> Column:
+        return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
+
+    pipeline.append_bronze(spark.createDataFrame([], pipeline.BRONZE_SCHEMA), bronze_path, "")
+    current = pipeline.read_bronze(spark, bronze_path)
+    day = F.col(pipeline.DATE_COLUMN)
+    touched = current.filter(day.between(utc_day(F.lit(start).cast("timestamp")), utc_day(F.lit(end).cast("timestamp"))))
+    fresh = pipeline.dated(lakehouse.bronze(records.filter(in_range("timestamp"))).select(*RECORD_COLUMNS, *BRONZE_COLUMNS)
+                           .withColumn(pipeline.WRITER_COLUMN, F.lit("backfill")))
+    rows = saved(fresh.unionByName(touched.filter(~in_range("bus_timestamp"))), "backfilled-days")
+    emptied = touched.select(day).distinct().join(rows.select(day).distinct(), pipeline.DATE_COLUMN, "left_anti").collect()
+    replace_days(rows, bronze_path)
+    for gone in emptied:  # at most the days of the range
+        rows.drop(pipeline.DATE_COLUMN).limit(0).write.mode("overwrite").parquet(
+            f"{bronze_path}/{pipeline.DATE_COLUMN}={gone[0]}")
+    return pipeline.read_bronze(spark, bronze_path).filter(in_range("bus_timestamp"))
+
+
+def compact_bronze(spark: SparkSession, bronze_path: str, file_bytes: int = 256 << 20) -> None:
+    """Merge the small files of bronze, day by day, into files of about ``file_bytes``.
+
+    Days that have no more files than they need are left alone.  Streams go
+    on from their checkpoints: rows keep the name of the micro-batch that
+    wrote them, and silver knows the events it reads again.
+    """
+    bronze = pipeline.read_bronze(spark, bronze_path)
+    files = bronze.select(pipeline.DATE_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+    needed = F.ceil(F.sum("file_size") / file_bytes)
+    scattered = saved(files.groupBy(pipeline.DATE_COLUMN).agg(F.count("file_path").alias("files"), needed.alias("needed"))
+                      .filter("files > needed"), "scattered-days")
+    rows = bronze.join(scattered.select(pipeline.DATE_COLUMN), pipeline.DATE_COLUMN, "left_semi")
+    replace_days(saved(rows, "compacted-days").hint("rebalance", pipeline.DATE_COLUMN), bronze_path)
+
+
+def bronze_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze with its small files merged; returns how many records each day of broker time holds."""
+    run = run_folder(spark, "bronze_compact")
+    ingest_bronze(spark, folder, f"{run}/bronze", f"{run}/checkpoints/bronze")
+    compact_bronze(spark, f"{run}/bronze")
+    return pipeline.read_bronze(spark, f"{run}/bronze").groupBy(F.col(pipeline.DATE_COLUMN).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"))
 
 
 def bronze_backfill(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
