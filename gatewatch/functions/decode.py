@@ -88,3 +88,11 @@ def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     decoded = decoded.select(*[c for c in decoded.columns if c != "e"],
                              *[F.col("e")[n].alias(n) for n in EVENT_COLUMNS])
     return decoded.withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
+
+
+def with_single_keys(text: Column) -> Column:
+    """A JSON object written anew, a repeated key with its last value only."""
+    fields = F.map_entries(F.from_json(text, "map<string,variant>"))
+    last = F.filter(fields, lambda field, i: ~F.array_contains(
+        F.transform(F.slice(fields, i + 2, F.size(fields)), lambda later: later["key"]), field["key"]))
+    return F.to_json(F.map_from_entries(last), {"ignoreNullFields": "false"})

@@ -122,3 +122,13 @@ def test_alert_message_embeds_source_event(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([(bytes(msg.value),)], "v binary")
     assert df.select(json_reasons(F.col("v")).alias("r")).first().r == []
+
+
+def test_alert_on_an_event_with_a_repeated_key_is_valid(spark):
+    import json
+    from gatewatch.functions.contracts import with_reasons
+    # Made up for the test: one key is given twice.
+    payload = '{"event_type": "BANDWIDTH_USAGE", "bytes_sent": 1, "device_ip": "10.0.0.2", "note": null, "bytes_sent": 104857601}'
+    decoded = decode_records(bus(spark, [("bandwidth_events", payload, "2026-05-11T17:10:02Z")]), keep_value=True)
+    message = with_reasons(alerts.alert_message(alerts.anomaly_alerts(decoded))).first()
+    assert message.reasons == [] and json.loads(bytes(message.value))["source_event"] == json.loads(payload)
