@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -27,6 +28,11 @@ from gatewatch.session import saved
 
 #: How byte-level BPE splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern knows it, which is less than Python's.
+WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: The pattern looks back through a run of white space and fails on about a million characters.
+LONG_RUN = 100_000
+LONG_WHITE = re.compile(rf"(?<!{WHITE}){WHITE}{{{LONG_RUN},}}")
 END_OF_DOCUMENT = 0
 RANK_BUCKETS = 256
 
@@ -34,13 +40,25 @@ Pattern = dict[int, int]  # how many pieces of each length
 
 
 @cache
-def byte_bpe(path: str):
+def byte_bpe(path: str, pattern: str = SPLIT_PATTERN):
     """The encoder of a rank file, loaded once per Python process."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The text's ids; long runs of white space are cut off where the split pattern cuts them."""
+    encoder, ids, at = byte_bpe(path), [], 0
+    for run in LONG_WHITE.finditer(text) if len(text) >= LONG_RUN else ():
+        # The last character before a word is split off, or belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        ids += encoder.encode_ordinary(text[at:run.start()])
+        ids += byte_bpe(path, r"\s+").encode_ordinary(text[run.start():end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_column: str = "doc_id",
@@ -48,11 +66,10 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, id_column: str
     """Each document's ids, closed by id 0, in pieces of ``capacity`` ids and a last shorter one."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_bpe(ranks_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoder.encode_ordinary(text), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*token_ids(text, ranks_path), END_OF_DOCUMENT], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

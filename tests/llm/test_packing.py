@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from gatewatch.llm.packing import packed_sequences, whole_patterns
+from gatewatch.llm.packing import LONG_RUN, packed_sequences, token_ids, whole_patterns
 
 
 def test_every_id_lies_in_one_gapless_place(spark):
@@ -45,6 +45,19 @@ def test_every_id_lies_in_one_gapless_place(spark):
         assert at <= 64
 
 
+def test_long_white_space_is_encoded_like_any_other():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    n = LONG_RUN
+    texts = [" " * 2_000_000 + "a", "a" + " " * 2_000_000, "it's" + "\n" * n + "b" + " \t\u3000" * n + "\n!" + " " * (n - 1) + "7",
+             "x" + " " * n + "\x1c" + "\x1f" * n + " y", "a" + " \x85" * n + "'s"]
+    for text in texts:
+        assert token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_patterns_hold_the_demand_with_little_padding():
     rng = random.Random(1)
     demand = {size: 100 + 9 * (64 - size) + rng.randrange(50) for size in range(1, 65)}
