@@ -8,12 +8,14 @@ leaves to search.  Spark brings the queries and vectors of a leaf together,
 where exact distances rank them, and merges what the leaves found.
 
 Equal vectors are searched as one, so that a vector which fills much of the
-table costs no more than any other.
+table costs no more than any other.  Vectors of different lengths have no
+distance, so each length has a forest of its own.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -124,8 +126,8 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
     """The ``k`` rows found nearest to each row that ``is_query`` marks, by Euclidean distance.
 
     Every other row is a candidate; ties go to the smaller id.  Vectors that
-    are null or zero, or hold a null or non-finite component, take no part,
-    nor do those of another length than the sample's longest.  Rows that
+    are null or zero, or hold a null or non-finite component, take no part.
+    The others are compared with those of their own length.  Rows that
     repeat an id and its vector count once.
 
     The hyperplanes are fitted on at most ``sample_rows`` vectors, chosen by
@@ -149,25 +151,32 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
                     .agg(F.slice(F.array_sort(F.collect_list("vec_id")), 1, k + 1).alias("vec_ids")), "distinct-vectors")
 
     sample = hashed_sample(vectors.select("vector"), "vector", sample_rows).toPandas()["vector"]
-    width = max(map(len, sample), default=1)
-    points = np.array([v for v in sample if len(v) == width], dtype=np.float64).reshape(-1, width)
-    share = len(points) / max(vectors.count(), 1)
+    share = len(sample) / max(vectors.count(), 1)
     rng = np.random.default_rng(seed)
-    forest = [grown_tree(points, max(4, round(leaf_rows * share)), rng) for _ in range(trees)]
-    search_leaves = leaves_for_recall(forest, points, k, recall, rng)
-    shared = table.sparkSession.sparkContext.broadcast(forest)  # bounded by sample_rows
+    by_width = defaultdict(list)
+    for v in sample:
+        by_width[len(v)].append(v)
+    forests = {}  # and how many leaves to search
+    for width, points in by_width.items():
+        points = np.array(points, dtype=np.float64)
+        forest = [grown_tree(points, max(4, round(leaf_rows * share)), rng) for _ in range(trees)]
+        forests[width] = forest, leaves_for_recall(forest, points, k, recall, rng)
+    shared = table.sparkSession.sparkContext.broadcast(forests)  # bounded by sample_rows
+    # A length too rare for the sample is searched as one leaf.
+    one_leaf = [Tree(np.zeros((0, 0)), np.zeros(0), np.zeros((0, 2), dtype=np.int64))], 1
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                matrix = _matrix(batch["vector"])
-                for number, tree in enumerate(shared.value):
-                    yield batch.assign(tree=number, leaf=tree.leaves(matrix))
+            for width, part in batch.groupby(batch["vector"].map(len)):
+                matrix = _matrix(part["vector"])
+                for number, tree in enumerate(shared.value.get(width, one_leaf)[0]):
+                    yield part.assign(width=width, tree=number, leaf=tree.leaves(matrix))
 
     def planned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [searched_leaves(shared.value, query, search_leaves) for query in _matrix(batch["vector"])]
-            batch = batch.assign(leaf=leaves).explode("leaf")
+            leaves = [searched_leaves(forest, query, count) for query in map(np.asarray, batch["vector"])
+                      for forest, count in [shared.value.get(len(query), one_leaf)]]
+            batch = batch.assign(width=batch["vector"].map(len), leaf=leaves).explode("leaf")
             yield batch.assign(tree=[t for t, _ in batch["leaf"]], leaf=[leaf for _, leaf in batch["leaf"]])
 
     def ranked(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -191,14 +200,13 @@ def nearest_neighbors(table: DataFrame, is_query: Column, k: int = 10, id_column
                               "vec_id": np.concatenate(leaves["vec_ids"].tolist())})
         return pairs.drop_duplicates().sort_values(["score", "vec_id"]).head(k + 1)
 
-    same_width = vectors.where(F.size("vector") == width)
-    asked = (rows.where("is_query and vec_id is not null").where(F.size("vector") == width)
-             .select("vec_id", "vector").distinct())
+    asked = rows.where("is_query and vec_id is not null").select("vec_id", "vector").distinct()
     # Queries with equal vectors share one search, named by its smallest id.
     searches = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
-    index = same_width.mapInPandas(indexed, "vector array<double>, vec_ids array<long>, tree int, leaf long")
-    plans = searches.mapInPandas(planned, "vector array<double>, query long, tree int, leaf long")
-    found = (plans.groupBy("tree", "leaf").cogroup(index.groupBy("tree", "leaf"))
+    index = vectors.mapInPandas(indexed, "vector array<double>, vec_ids array<long>, width int, tree int, leaf long")
+    plans = searches.mapInPandas(planned, "vector array<double>, query long, width int, tree int, leaf long")
+    place = ["width", "tree", "leaf"]
+    found = (plans.groupBy(*place).cogroup(index.groupBy(*place))
              .applyInPandas(ranked, "query long, scores array<double>, vec_ids array<long>"))
     best = found.groupBy("query").applyInPandas(merged, "query long, score double, vec_id long")
     queries = asked.join(searches, "vector").select(F.col("vec_id").alias("query_id"), "query")

@@ -50,3 +50,16 @@ def test_odd_vectors_copies_and_few_rows(spark):
     assert nearest_neighbors(table.limit(0), F.lit(True)).collect() == []
     alone = spark.createDataFrame([(0, [1.0], 1, 2), (1, [2.0], 1, 2)], SCHEMA)
     assert by_query(nearest_neighbors(alone, F.col("vec_id") == 0)) == {0: [(1, 1.0)]}
+
+
+def test_each_length_is_searched_by_itself(spark):
+    rng = np.random.default_rng(4)
+    short = [(i, rng.normal(size=4).round(3).tolist()) for i in range(300)]
+    long = [(i, rng.normal(size=5).round(3).tolist()) for i in range(1000, 1004)]
+    alone = [(2000, [1.0] * 9)]
+    table = spark.createDataFrame([(*r, 1, 2) for r in short + long + alone], SCHEMA)
+    is_query = F.col("vec_id") % 10 == 0
+    expected = brute(short, 10) | brute(long, 10)
+    assert by_query(nearest_neighbors(table, is_query, leaf_rows=1000)) == expected
+    # A sample of two vectors misses a length at least.
+    assert by_query(nearest_neighbors(table, is_query, leaf_rows=1000, sample_rows=2)) == expected
