@@ -7,18 +7,27 @@ Spark's ``aggregate``.  Documents then look up their words.
 
 Words are shuffled before their lattices are built, so edges, which are many
 times the words, are grouped where they arise.
+
+A lattice as rows grows with the square of the word's length.  Very long words,
+such as base64 or text in a script without spaces, are therefore solved one at a
+time in memory that grows with their length only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm.vocabulary import SPACE, default_model, unigram_vocabulary
+from gatewatch.llm.vocabulary import SPACE, Vocabulary, default_model, unigram_vocabulary
 from gatewatch.session import saved
 
 NO_IDS = "array<int>"
 WORDS_PER_TASK = 20_000  # whose edges are sorted in memory
+LONG_WORD = 100  # characters
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +41,37 @@ def _byte_values(text: Column) -> Column:
         F.hex(F.substring(text.cast("binary"), i, F.lit(1))), 16, 10).cast("int"))
 
 
+def best_path(word: str, vocabulary: Vocabulary, longest: int) -> np.ndarray:
+    """The word's ids, read back from where the best path's last piece starts at each character."""
+    pieces, scores, starts = vocabulary.pieces, [0.0], np.zeros(len(word) + 1, dtype=np.int32)
+    for end in range(1, len(word) + 1):
+        best = None
+        for start in range(max(0, end - longest), end):
+            piece = pieces.get(word[start:end])
+            if piece or start == end - 1:
+                score = scores[start] + (piece[1] if piece else vocabulary.unknown_score)
+                if best is None or score > best:
+                    best, starts[end] = score, start
+        scores.append(best)
+    ids, end = [], len(word)
+    while end:
+        start = int(starts[end])
+        piece = pieces.get(word[start:end])
+        ids += [piece[0]] if piece else [vocabulary.byte_ids[b] for b in reversed(word[start:end].encode("utf-8", "replace"))]
+        end = start
+    return np.array(ids[::-1], dtype=np.int32)
+
+
+def _encoded_long_words(words: DataFrame, path: str) -> DataFrame:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = unigram_vocabulary(path)
+        longest = max(map(len, vocabulary.pieces))
+        for batch in batches:
+            yield batch.assign(ids=[best_path(word, vocabulary, longest) for word in batch["word"]])
+
+    return words.mapInPandas(encode, "word string, ids array<int>")
+
+
 def encoded_words(words: DataFrame, path: str) -> DataFrame:
     """``word, ids``: the best path through the lattice of each distinct ``word``.
 
@@ -40,7 +80,8 @@ def encoded_words(words: DataFrame, path: str) -> DataFrame:
     """
     vocabulary = unigram_vocabulary(path)
     longest = max(map(len, vocabulary.pieces))
-    words = saved(words.select("word").distinct(), "distinct-words")
+    every = saved(words.select("word").distinct(), "distinct-words")
+    words = every.where(F.length("word") <= LONG_WORD)
     spread = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
     starts = spread.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     ends = F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("word"))))
@@ -64,7 +105,8 @@ def encoded_words(words: DataFrame, path: str) -> DataFrame:
                 .otherwise(paths))
 
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast(NO_IDS).alias("ids")))
-    return lattices.select("word", F.aggregate("edges", start, extended, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
+    short = lattices.select("word", F.aggregate("edges", start, extended, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
+    return short.unionByName(_encoded_long_words(every.where(F.length("word") > LONG_WORD), path))
 
 
 def encoded(docs: DataFrame, model_path: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

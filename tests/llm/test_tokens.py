@@ -43,6 +43,16 @@ def test_counts_and_ids_equal_the_library(spark, reference):
     assert sorted(((r.doc_id, r.text) for r in decoded(ids).collect()), key=str) == sorted(((i, t or "") for i, t in rows), key=str)
 
 
+def test_very_long_words(spark, reference):
+    rng = random.Random(7)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", k=200_000))
+    lines = "\n".join(rng.choices(["the", "internationalisation", "日本語", "🙂", "ꙮ", "ationing"], k=20_000))
+    rows = list(enumerate([letters, "the " + lines + " end", "a" * 101, " " * 5000 + "a"]))
+    ids = encoded(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.ids for r in ids.collect()} == {i: reference(text) for i, text in rows}
+    assert {r.doc_id: r.text for r in decoded(ids).collect()} == dict(rows)
+
+
 def test_ties_go_to_the_longest_last_piece():
     count = counter(default_model())
     assert count.count("") == 0 and count.count("the") >= 1
