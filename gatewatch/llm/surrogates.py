@@ -7,6 +7,14 @@ surrogate in every document, and nobody without the key can tell the
 original.  A table of all entities is checked for collisions: no two
 entities share a surrogate, and none is given one that really occurs.
 Only DataFrame functions are used.
+
+A name is detected by the title before it.  Wherever else its words stand in
+the same document in the same spelling, they are replaced too, even where they
+mean something else.  Not detected are names that a document never gives a
+title, names repeated in other capitals or inflected, third and later words of
+a name and what follows a hyphen or apostrophe in it, postal addresses, and
+phone numbers in other layouts than those below, such as local ones without an
+area code.
 """
 
 from __future__ import annotations
@@ -16,23 +24,30 @@ from pyspark.sql import functions as F
 
 from gatewatch.session import saved
 
-WOMAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|г-жа)"
+WOMAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Dra|Госпожа|г-жа)"
 MAN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|г-н)"
+ANYONE = r"(?:Dr|Doctor|Prof|Professor|Доктор|д-р|Профессор|проф)"
+TITLE = rf"(?:{WOMAN}|{MAN}|{ANYONE})"
+#: A name after one title or several, as in "Frau Dr. Berg".
+NAMED = rf"\.? (?:{TITLE}\.? )*+\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 #: Kinds of entity and what they look like; where several fit, the first counts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?:(?:sk|pk|ghp|AKIA)[_-]?[A-Za-z0-9]{16,}|[0-9a-fA-F]{32,})(?![\p{L}\p{N}])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "account": r"(?<![\d+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?)(?!\d)",
-    "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
-             r"|(?<![\d\p{L}])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
+    # International; three, three and four digits; French; other national ones, which begin with 0.
+    "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+             r"|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0[1-9](?:[ .-]?\d\d){4}"
+             r"|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{5,8}))(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "woman": rf"(?<!\p{{L}}){WOMAN}\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
-    "man": rf"(?<!\p{{L}}){MAN}\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
-ANY = "|".join(PATTERNS.values())
-#: What precedes the part of an entity that is replaced: a country code or a title.
-KEPT = rf"^(?:\+\d{{1,3}}(?=\D)|(?:{WOMAN}|{MAN})\.? )?"
+#: Whose names they are, by the first title.
+PERSONS = {"woman": WOMAN, "man": MAN, "person": ANYONE}
+ANY = "|".join([*PATTERNS.values(), rf"(?<!\p{{L}}){TITLE}{NAMED}"])
+PATTERNS |= {kind: rf"(?<!\p{{L}}){title}{NAMED}" for kind, title in PERSONS.items()}
+#: What precedes the part of an entity that is replaced: a country code or titles.
+KEPT = rf"^(?:\+\d{{1,3}}(?=\D)|(?:{TITLE}\.? )+)?"
 
 
 def _kind(value: Column) -> Column:
@@ -49,7 +64,7 @@ def _entity(value: Column) -> Column:
     kept = F.regexp_extract(value, KEPT, 0)
     rest = F.substr(value, F.length(kept) + 1)
     core = (F.when(kind.isin("account", "phone", "social"), F.concat(kept, F.lit("|"), F.regexp_replace(rest, r"\D", "")))
-            .when(kind == "email", F.lower(value)).when(kind.isin("woman", "man"), rest).otherwise(value))
+            .when(kind == "email", F.lower(value)).when(kind.isin(*PERSONS), rest).otherwise(value))
     return F.struct(kind.alias("kind"), core.alias("core"))
 
 
@@ -94,7 +109,7 @@ def _surrogate(key: str) -> Column:
     return (F.when(kind == "email", F.concat(local, longer, domain))
             .when(kind == "address", F.array_join(octets, "."))
             .when(kind == "secret", scrambled(core, "abcdef"))
-            .when(kind.isin("woman", "man"), F.array_join(names, " "))
+            .when(kind.isin(*PERSONS), F.array_join(names, " "))
             .otherwise(F.concat(kept, scrambled(F.substr(core, F.length(kept) + 1), "a"))))
 
 
@@ -122,12 +137,28 @@ def _written(value: Column, entity: Column, surrogate: Column) -> Column:
         digits, F.length(F.regexp_replace(F.substr(rest, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)
     return (F.when(entity["kind"].isin("account", "phone", "social"),
                    F.concat(kept, F.array_join(F.transform(F.split(rest, ""), fill), "")))
-            .when(entity["kind"].isin("woman", "man"), F.concat(kept, surrogate)).otherwise(surrogate))
+            .when(entity["kind"].isin(*PERSONS), F.concat(kept, surrogate)).otherwise(surrogate))
+
+
+def _name_words(column: str) -> Column:
+    """The words of all names in a document's entities, or of their surrogates."""
+    persons = F.filter(F.arrays_zip("_entities", "_surrogates"), lambda e: e["_entities"]["kind"].isin(*PERSONS))
+    full = (lambda e: e["_entities"]["core"]) if column == "_entities" else (lambda e: e["_surrogates"])
+    return F.flatten(F.transform(persons, lambda e: F.split(full(e), " ")))
+
+
+def _without_names(gap: Column) -> Column:
+    """Text between entities, the document's names in it replaced word by word."""
+    words = F.split(gap, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})", -1)
+    swap = lambda word: F.coalesce(F.get("_new_names", F.array_position("_names", word).cast("int") - 1), word)
+    return F.when(F.size("_names") > 0, F.array_join(F.transform(words, swap), "")).otherwise(gap)
 
 
 def with_surrogates(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with every detected entity in the text replaced, and their number in ``n_entities``.
 
+    Names repeated without a title are replaced but not counted.
+
     Texts without entities, null ones included, stay as they are.  All other
     columns are kept; an existing ``n_entities`` is replaced.
     """
@@ -143,10 +174,11 @@ def with_surrogates(docs: DataFrame, key: str, text_column: str = "text") -> Dat
     table = surrogate_table(each, key)
     found = each.join(table, ["kind", "core"]).groupBy("_entities").agg(
         F.array_sort(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("_surrogates"))
+    found = found.withColumns({"_names": _name_words("_entities"), "_new_names": _name_words("_surrogates")})
     between = F.split(text, ANY, -1)
     written = F.transform(F.col("_mentions"), lambda value, i: _written(
         value, F.get("_entities", i), F.get("_surrogates", i)))
-    joined = F.array_join(F.zip_with(between, F.concat(written, F.array(F.lit(""))), lambda gap, new: F.concat(gap, new)), "")
+    joined = F.array_join(F.zip_with(between, F.concat(written, F.array(F.lit(""))), lambda gap, new: F.concat(_without_names(gap), new)), "")
     replaced = (private.withColumn("_entities", F.transform("_mentions", _entity)).join(found, "_entities")
                 .withColumns({text_column: joined, "n_entities": F.size("_mentions")}))
     columns = [*(c for c in docs.columns if c != "n_entities"), "n_entities"]

@@ -47,6 +47,26 @@ def test_entities_change_and_keep_their_look(spark):
     assert rewritten(spark, "other")[1].text != out[1].text
 
 
+def test_names_without_title_and_national_numbers(spark):
+    texts = [
+        "John called. Mr John Smith met Dr. Smith. Smith's friend, SMITH-free, saw John Smith and Smithers",
+        "Frau Dr. Berg, Prof. Ada Lund; Lund and Berg",
+        "06 12 34 56 78, 555 123 4567, 020 7946 0958, 0171/1234567, (0161) 496 0000, 0612345678",
+        "Smith and Berg without a title; 01.02.2026, 2026-01-02 03:04, 100 200 300",
+    ]
+    out = with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    out = {r.doc_id: r for r in out}
+    name = "([A-Z][a-z]+)"
+    first, full, last, doctor, friend, again, surname = re.fullmatch(
+        rf"{name} called\. Mr {name} {name} met Dr\. {name}\. {name}'s friend, SMITH-free, saw {name} {name} and Smithers", out[0].text).groups()
+    assert first == full == again != "John" and last == doctor == friend == surname != "Smith"
+    berg, ada, lund, *later = re.fullmatch(rf"Frau Dr\. {name}, Prof\. {name} {name}; {name} and {name}", out[1].text).groups()
+    assert later == [lund, berg] and not {berg, ada, lund} & {"Berg", "Ada", "Lund"}
+    assert out[2].n_entities == 6 and re.sub(r"\d", "0", out[2].text) == re.sub(r"\d", "0", texts[2])
+    assert not set(out[2].text.split(", ")) & set(texts[2].split(", "))
+    assert out[3].text == texts[3]
+
+
 def test_short_entities_stay_distinct(spark):
     rows = [(i, f"{c}@x.org") for i, c in enumerate("abcdefghijklmnopqrstuvwxyz0123456789")]
     rows += [(100 + i, f"{c}@{d}.org") for i, (c, d) in enumerate((c, d) for c in "abcdefghij" for d in "uvwyz")]
