@@ -36,8 +36,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group that shares most runs of five words."""
-    groups = near_duplicate_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # An id may stand for several texts, so each row has a key of its own.
+    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicate_groups(keyed, width=5, percent=80, id_column="row_key")
+    linked = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "near-copies")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    first = (members.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    copies = members.select("row_key").join(first, "row_key", "left_anti")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

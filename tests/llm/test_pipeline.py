@@ -27,3 +27,11 @@ def test_stages_filter_rewrite_and_pack(spark, tmp_path):
     assert kept[0] == everything - toxic
     assert kept[1] == kept[0] - {500}
     assert kept[2] == kept[3] == kept[4] == kept[1] - {601, 602}
+
+
+def test_a_repeated_id_loses_only_its_near_copy(spark):
+    near, other = (" ".join(f"{word}{i}" for i in range(100)) for word in ("ka", "lo"))
+    rows = [(2, near + " more"), (1, near), (2, other), (3, near + " again"), (None, near + " without id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[2], rows[4]}
