@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm import (exact_dedup, main_text, near_duplicates, nearest, packing, piece_codec, surrogates,
+from gatewatch.llm import (exact_dedup, main_text, near_duplicates, nearest, packing, piece_codec, simhash, surrogates,
                            token_counts, toxicity, url_rules)
 from gatewatch.sources.tables import table_path
 
@@ -79,3 +79,9 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def documents_as_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text they decode to."""
     return piece_codec.decoded(piece_codec.encoded(_table(spark, folder, "documents")))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits or fewer."""
+    found = simhash.simhash_groups(_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
