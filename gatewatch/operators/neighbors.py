@@ -257,20 +257,14 @@ def clock_skew(polls: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ discovery lines
 
-def discovery_lines(polls: DataFrame, dedup: bool = True) -> DataFrame:
+def discovery_lines(polls: DataFrame) -> DataFrame:
     """Every neighbour line with at least five tokens, from distinct polls:
     ``gateway_id, seq, captured_at, pos, ip, mac, state`` where ip, mac and
-    state are tokens 1, 5 and 6 (state ``UNKNOWN`` when absent).
-
-    Without ``dedup``, for streams, the first line of every poll comes too,
-    with nulls if it has fewer tokens, so that each poll's seq is seen."""
-    p = distinct_polls(polls) if dedup else polls
-    lines = p.select(*POLL_KEY, "captured_at", F.posexplode(lines_of(F.col("output"))).alias("pos", "line"))
-    toks, qualifies = lines.withColumn("_t", tokens_of(F.col("line"))), F.size("_t") >= 5
-    toks = toks.filter(qualifies if dedup else qualifies | (F.col("pos") == 0))
-    return toks.select(*POLL_KEY, "captured_at", "pos",
-                       F.when(qualifies, F.get("_t", 0)).alias("ip"), F.when(qualifies, F.get("_t", 4)).alias("mac"),
-                       F.when(qualifies, F.coalesce(F.get("_t", 5), F.lit(UNKNOWN_STATE))).alias("state"))
+    state are tokens 1, 5 and 6 (state ``UNKNOWN`` when absent)."""
+    lines = distinct_polls(polls).select(*POLL_KEY, "captured_at", F.posexplode(lines_of(F.col("output"))).alias("pos", "line"))
+    toks = lines.withColumn("_t", tokens_of(F.col("line"))).filter(F.size("_t") >= 5)
+    return toks.select(*POLL_KEY, "captured_at", "pos", F.get("_t", 0).alias("ip"), F.get("_t", 4).alias("mac"),
+                       F.coalesce(F.get("_t", 5), F.lit(UNKNOWN_STATE)).alias("state"))
 
 
 def first_seen_pairs(polls: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import time
 import uuid
 
 from conftest import bus
@@ -125,7 +124,6 @@ def test_published_events_reach_bronze(spark, data_root, tmp_path):
     folder, sent = os.path.join(data_root, "sf0.001"), 0
     for job in (connection_collector, dns_collector, bandwidth_collector, connection_collector):
         sent += job(spark, folder, bus_folder=str(tmp_path)).count()
-        time.sleep(1.1)  # offsets of later calls start from their second
     bronze = lakehouse_jobs.bronze_ingest(spark, str(tmp_path))
     assert bronze.count() == sent
     assert bronze.filter("event_type is null or event_timestamp is null").count() == 0

@@ -88,7 +88,7 @@ def test_three_count_rules(spark):
     s = silver_of(spark, rows)
     assert rows_of(alerts.first_crossings(s, 3), "count") == [(4,)]
     decoded = decode_records(bus(spark, rows), keep_value=True)
-    assert alerts.dns_volume_alerts(decoded, 3).count() == 2
+    assert alerts.anomaly_candidates(decoded, 3, 1 << 40).count() == 2
     raw = bus(spark, [("dns_capture_raw", {"device_ip": IP, "domain": f"s{i}.com", "timestamp": 1.5e9 + i},
                        f"2026-05-11T17:11:0{i}Z", 0, i) for i in range(5)]
               + [("dns_capture_raw", {"device_ip": "", "domain": "x"}, "2026-05-11T17:12:00Z", 0, 9)])
