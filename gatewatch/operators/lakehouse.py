@@ -91,11 +91,19 @@ def device_usage_summary(bandwidth: DataFrame) -> DataFrame:
     )
 
 
+def domain_counts(dns: DataFrame) -> DataFrame:
+    """Queries per domain, case-sensitive (null domain is a group of count 0)."""
+    return dns.groupBy("domain").agg(F.count("domain").alias("domain_count"))
+
+
+def most_queried(counts: DataFrame, top_n: int = 50) -> DataFrame:
+    """The ``top_n`` domains by count; ties by domain."""
+    return counts.orderBy(F.col("domain_count").desc(), F.col("domain").asc_nulls_last()).limit(top_n)
+
+
 def top_domains_exact(dns: DataFrame, top_n: int = 50) -> DataFrame:
     """The ``top_n`` domains by count, case-sensitive; ties by domain."""
-    counts = dns.groupBy("domain").agg(F.count("domain").alias("domain_count"))
-    return counts.orderBy(F.col("domain_count").desc(),
-                          F.col("domain").asc_nulls_last()).limit(top_n)
+    return most_queried(domain_counts(dns), top_n)
 
 
 def hourly_bandwidth(bandwidth: DataFrame) -> DataFrame:

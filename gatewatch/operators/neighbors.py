@@ -145,19 +145,22 @@ def presence_changes(polls: DataFrame) -> DataFrame:
     A device in a poll but not in the gateway's previous poll connects with
     this poll's MAC (the first poll connects everyone); a device in the
     previous poll but not in this one disconnects with the previous MAC.
-    Each snapshot row is emitted twice, once at its own poll and once at
-    the gateway's next poll; one grouping on ``(gateway, poll, device)``
-    then shows which side is missing.
+    Each snapshot row takes part twice, at its own poll and at the gateway's
+    next poll; one grouping on ``(gateway, poll, device)`` then shows which
+    side is missing.
     """
     snap = snapshots(sequenced_polls(polls), ["next_seq", "next_captured_at"])
-    now = snap.select(*POLL_KEY, "device_ip", F.col("captured_at").alias("at"),
-                      F.col("device_mac").alias("cur_mac"), F.lit(None).cast("string").alias("prev_mac"))
-    before = snap.filter(F.col("next_seq").isNotNull()).select(
-        "gateway_id", F.col("next_seq").alias("seq"), "device_ip",
-        F.col("next_captured_at").alias("at"), F.lit(None).cast("string").alias("cur_mac"),
-        F.col("device_mac").alias("prev_mac"))
-    both = now.unionByName(before).groupBy(*POLL_KEY, "device_ip").agg(
-        F.max("at").alias("at"), F.max("cur_mac").alias("cur_mac"), F.max("prev_mac").alias("prev_mac"))
+    none = F.lit(None).cast("string")
+
+    def side(seq: str, at: str, now: Column, before: Column) -> Column:
+        return F.struct(F.col(seq).alias("seq"), F.col(at).alias("captured_at"), now.alias("cur_mac"), before.alias("prev_mac"))
+
+    mac = F.col("device_mac")
+    both = F.array(side("seq", "captured_at", mac, none), side("next_seq", "next_captured_at", none, mac))
+    sides = snap.select("gateway_id", "device_ip", F.explode(both).alias("side")).select(
+        "gateway_id", "device_ip", "side.*").filter("seq is not null")
+    both = sides.groupBy(*POLL_KEY, "device_ip").agg(
+        *[F.max(c).alias(c) for c in ("captured_at", "cur_mac", "prev_mac")])
     changed = both.filter(F.col("cur_mac").isNull() | F.col("prev_mac").isNull())
     connect = F.col("prev_mac").isNull()
     action = F.when(connect, "connected").otherwise("disconnected")
@@ -167,7 +170,7 @@ def presence_changes(polls: DataFrame) -> DataFrame:
         F.when(connect, CONNECTED).otherwise(DISCONNECTED).alias("event_type"),
         "device_ip", mac.alias("device_mac"), action.alias("event_action"),
         session_id(mac, F.col("gateway_id"), F.col("seq"), F.col("device_ip"), action).alias("session_id"),
-        utc_seconds_text(F.col("at")).alias("timestamp"))
+        utc_seconds_text(F.col("captured_at")).alias("timestamp"), "captured_at")
     reasons = typed_reasons(CONNECTED, {c: F.col(c) for c in
                                         ["event_type", "device_ip", "device_mac", "event_action",
                                          "session_id", "timestamp"]})

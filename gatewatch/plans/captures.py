@@ -48,7 +48,7 @@ def dns_collector(spark: SparkSession, folder: str, bus_folder: str | None = Non
     """DNS query events from capture lines, contract-checked and published; lines that can't be parsed are kept."""
     parsed = captures.parsed_dns_lines(_lines(spark, folder))
     captures.dns_rejects(parsed).write.mode("append").parquet(reject_path or run_folder(spark, "dns-rejects"))
-    return published(captures.dns_query_events(parsed), DNS_TOPIC, DNS_FIELDS, bus_folder)
+    return published(captures.dns_query_events(parsed).drop("captured_at"), DNS_TOPIC, DNS_FIELDS, bus_folder)
 
 
 def dns_epoch_producer(spark: SparkSession, folder: str, bus_folder: str | None = None) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from gatewatch.functions.decode import BRONZE_COLUMNS, RECORD_COLUMNS
 from gatewatch.functions.eventtime import utc_day
 from gatewatch.operators import lakehouse
+from gatewatch.plans import producers
+from gatewatch.plans.alerts import detect_alerts
 from gatewatch.plans.inputs import event_records, silver_rows
 from gatewatch.session import run_folder, saved
 from gatewatch.sources import sinks
 from gatewatch.sources.tables import stream_table
 from gatewatch.streaming import pipeline
+from gatewatch.streaming.gold import read_gold, start_gold
 from gatewatch.streaming.runner import run_to_end
 
 
@@ -83,6 +86,58 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return write_gold_tables(spark, f"{run}/silver", f"{run}/gold")
 
 
+#: Columns of the gold tables under common names.
+GOLD_COLUMNS = {
+    "gold_device_usage_summary": ["device_ip", None, None, "total_bytes_sent", "total_bytes_received", "total_packets_sent",
+                                  "total_packets_received", "observations"],
+    "gold_top_domains": [None, "domain", None, None, None, None, None, "domain_count"],
+    "gold_hourly_bandwidth": ["device_ip", None, "hour_start", "hourly_bytes_sent", "hourly_bytes_received", None, None, None],
+}
+
+
+def gold_rows(spark: SparkSession, gold_root: str) -> DataFrame:
+    """The rows of all three gold tables, under common names."""
+    common = {"device_ip": "string", "domain": "string", "hour_start": "timestamp", "bytes_sent": "long", "bytes_received": "long",
+              "packets_sent": "long", "packets_received": "long", "count": "long"}
+    return reduce(DataFrame.unionByName, [read_gold(spark, gold_root, name).select(F.lit(name).alias("gold_table"), *[
+        (F.col(own) if own else F.lit(None)).cast(kind).alias(column) for own, (column, kind) in zip(columns, common.items())])
+        for name, columns in GOLD_COLUMNS.items()])
+
+
+def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, checkpoint: str, **options) -> None:
+    """Add what is new in silver to the gold tables."""
+    events = [pipeline.read_silver_stream(spark, silver_root, table, **options) for table in ("bandwidth_usage", "dns_activity")]
+    run_to_end(start_gold(events[0].unionByName(events[1]), gold_root, checkpoint))
+
+
+def gold_incremental(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Bring bronze, silver and gold under ``lake`` up to date, reading only what is new; returns the gold rows."""
+    lake = lake or run_folder(spark, "gold_incremental")
+    ingest_bronze(spark, folder, f"{lake}/bronze", f"{lake}/checkpoints/bronze")
+    refresh_silver(spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/checkpoints", tables=("bandwidth_usage", "dns_activity"))
+    refresh_gold(spark, f"{lake}/silver", f"{lake}/gold", f"{lake}/checkpoints/gold")
+    return gold_rows(spark, f"{lake}/gold")
+
+
+def capture_to_gold(spark: SparkSession, folder: str, lake: str | None = None, run: str = "captures") -> DataFrame:
+    """The whole system: captured polls, lines and counters to events on the bus, alerts, bronze, silver and gold.
+
+    Everything lies under ``lake``, by default a folder of this run.  A job
+    that stopped anywhere can be started again on it: events published under
+    the same name ``run`` count once, and the streams go on from their
+    checkpoints.  Returns the gold rows.
+    """
+    lake = lake or run_folder(spark, "capture_to_gold")
+    bus, state = f"{lake}/bus", f"{lake}/checkpoints"
+    producers.write_rejects(spark, folder, f"{lake}/dns_rejects/{run}")
+    producers.publish(saved(producers.event_messages(spark, folder), "captured-events"), bus, run=run)
+    detect_alerts(spark, bus, f"{lake}/alerts", bus, f"{state}/alerts")
+    ingest_bronze(spark, bus, f"{lake}/bronze", f"{state}/bronze")
+    refresh_silver(spark, f"{lake}/bronze", f"{lake}/silver", state)
+    write_gold_tables(spark, f"{lake}/silver", f"{lake}/gold")
+    return gold_rows(spark, f"{lake}/gold")
+
+
 # ------------------------------------------------------------------ bronze upkeep
 
 def replace_days(rows: DataFrame, bronze_path: str) -> None:
@@ -101,12 +156,11 @@ def backfill_bronze(spark: SparkSession, records: DataFrame, bronze_path: str, s
     def in_range(column: str) -> Column:
         return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
 
-    pipeline.append_bronze(spark.createDataFrame([], pipeline.BRONZE_SCHEMA), bronze_path, "")
+    pipeline.append_bronze(spark.createDataFrame([], pipeline.BRONZE_SCHEMA), bronze_path)
     current = pipeline.read_bronze(spark, bronze_path)
     day = F.col(pipeline.DATE_COLUMN)
     touched = current.filter(day.between(utc_day(F.lit(start).cast("timestamp")), utc_day(F.lit(end).cast("timestamp"))))
-    fresh = pipeline.dated(lakehouse.bronze(records.filter(in_range("timestamp"))).select(*RECORD_COLUMNS, *BRONZE_COLUMNS)
-                           .withColumn(pipeline.WRITER_COLUMN, F.lit("backfill")))
+    fresh = pipeline.dated(lakehouse.bronze(records.filter(in_range("timestamp"))).select(*RECORD_COLUMNS, *BRONZE_COLUMNS))
     rows = saved(fresh.unionByName(touched.filter(~in_range("bus_timestamp"))), "backfilled-days")
     emptied = touched.select(day).distinct().join(rows.select(day).distinct(), pipeline.DATE_COLUMN, "left_anti").collect()
     replace_days(rows, bronze_path)
@@ -120,8 +174,7 @@ def compact_bronze(spark: SparkSession, bronze_path: str, file_bytes: int = 256
     """Merge the small files of bronze, day by day, into files of about ``file_bytes``.
 
     Days that have no more files than they need are left alone.  Streams go
-    on from their checkpoints: rows keep the name of the micro-batch that
-    wrote them, and silver knows the events it reads again.
+    on from their checkpoints, as silver knows the events it reads again.
     """
     bronze = pipeline.read_bronze(spark, bronze_path)
     files = bronze.select(pipeline.DATE_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()

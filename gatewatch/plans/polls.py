@@ -28,7 +28,8 @@ def gateway_poll_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def connection_collector(spark: SparkSession, folder: str, bus_folder: str | None = None) -> DataFrame:
     """Connect and disconnect events from successive polls, contract-checked and published."""
-    return published(neighbors.presence_changes(_polls(spark, folder)), CONNECTION_TOPIC, CONNECTION_FIELDS, bus_folder)
+    events = neighbors.presence_changes(_polls(spark, folder)).drop("captured_at")
+    return published(events, CONNECTION_TOPIC, CONNECTION_FIELDS, bus_folder)
 
 
 def device_presence_intervals(spark: SparkSession, folder: str) -> DataFrame:

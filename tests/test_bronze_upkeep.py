@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from gatewatch.plans import lakehouse
 from gatewatch.sources.tables import read_table
 from gatewatch.streaming import pipeline
+from conftest import bus
 
 
 def rows_of(spark, path):
-    return sorted(map(repr, pipeline.read_bronze(spark, path).drop(pipeline.WRITER_COLUMN).collect()))
+    return sorted(map(repr, pipeline.read_bronze(spark, path).collect()))
 
 
 def test_bronze_stays_whole_through_backfill_compaction_and_restarts(spark, data_root, tmp_path):
     bus = read_table(spark, os.path.join(data_root, "sf0.001"), "bus_messages")
-    first, second = bus.randomSplit([0.5, 0.5], seed=3)
+    early, first, second = bus.randomSplit([0.25, 0.25, 0.5], seed=3)
     source, bronze, silver, state = (str(tmp_path / name) for name in ("bus", "bronze", "silver", "cp"))
 
     def arrive(records):
@@ -28,6 +29,7 @@ def test_bronze_stays_whole_through_backfill_compaction_and_restarts(spark, data
         lakehouse.refresh_silver(spark, bronze, silver, state)
         return lakehouse.read_silver_tables(spark, silver).count()
 
+    arrive(early)  # each micro-batch leaves a file a day
     arrive(first)
     streamed, known = rows_of(spark, bronze), silver_rows()
     files = len(glob(f"{bronze}/*/*.parquet"))
@@ -54,16 +56,27 @@ def test_bronze_stays_whole_through_backfill_compaction_and_restarts(spark, data
     assert rows_of(spark, bronze) == everything
 
 
-def test_replayed_micro_batch_is_written_once(spark, tmp_path):
-    bronze, checkpoint = str(tmp_path / "bronze"), tmp_path / "cp"
-    checkpoint.mkdir()
-    (checkpoint / "metadata").write_text('{"id": "stream"}')
-    rows = spark.createDataFrame([("t", 0, 1, dt.datetime(2026, 3, 1), "g")], "topic string, partition int, offset long, bus_timestamp timestamp, gateway_id string")
-    batch = rows.unionByName(spark.createDataFrame([], pipeline.BRONZE_SCHEMA), allowMissingColumns=True)
-    pipeline.append_bronze(batch.limit(0), bronze, "")
-    pipeline._bronze_writer(bronze, str(checkpoint))(batch, 7)
-    write = pipeline._bronze_writer(bronze, str(checkpoint))
-    write(batch, 7)
-    assert pipeline.read_bronze(spark, bronze).count() == 1
-    write(batch, 8)
-    assert pipeline.read_bronze(spark, bronze).count() == 2
+def test_late_copies_and_repeats_are_dropped(spark, tmp_path):
+    """Weeks later, also by a stream that has lost its checkpoint."""
+    source, lake = str(tmp_path / "bus"), str(tmp_path)
+    query = lambda domain, at: {"event_type": "DNS_QUERY", "device_ip": "10.0.0.2", "domain": domain, "timestamp": at}
+
+    def arrive(*records, state="cp"):
+        rows = [("dns_activity_events", query(domain, event), broker, 0, offset) for domain, event, broker, offset in records]
+        bus(spark, rows).write.mode("append").parquet(f"{source}/bus_messages.parquet")
+        lakehouse.ingest_bronze(spark, source, f"{lake}/bronze", f"{lake}/{state}/bronze")
+        lakehouse.refresh_silver(spark, f"{lake}/bronze", f"{lake}/silver", f"{lake}/cp", tables=("dns_activity",))
+
+    first = ("a.com", "2026-03-02T10:00:00Z", "2026-03-02T10:00:01Z", 1)
+    arrive(first)
+    arrive(("b.com", "2026-03-30T10:00:00Z", "2026-03-30T10:00:01Z", 7))
+    arrive(first, ("a.com", "2026-03-02T10:00:00Z", "2026-03-31T09:00:00Z", 8))
+    arrive(first, state="new")
+    assert sorted(r.offset for r in pipeline.read_bronze(spark, f"{lake}/bronze").collect()) == [1, 7, 8]
+    silver = pipeline.read_silver(spark, f"{lake}/silver", "dns_activity").collect()
+    assert sorted((r.domain, r.offset) for r in silver) == [("a.com", 1), ("b.com", 7)]
+
+
+def test_a_micro_batch_writes_one_file_a_day(spark, data_root, tmp_path):
+    lakehouse.ingest_bronze(spark, os.path.join(data_root, "sf0.01"), str(tmp_path / "bronze"), str(tmp_path / "cp"))
+    assert {len(glob(f"{day}/*.parquet")) for day in glob(str(tmp_path / "bronze" / "bus_date=*"))} == {1}
