@@ -25,9 +25,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(20)"))).first()) != state:
         state = now
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
+        # Saved first: Spark splits a join by a crowded node only if neither side was just grouped by it.
+        least = saved(both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least")), "least-neighbours")
         down = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        least = down.groupBy("node").agg(F.min("to").alias("least"))
+        down = saved(down, "larger-neighbours")
+        least = saved(down.groupBy("node").agg(F.min("to").alias("least")), "least-neighbours")
         sent = down.join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
         edges = saved(sent.unionByName(least.withColumnRenamed("least", "to")).where("node != to").distinct(), "links")
     roots = edges.select("to").distinct()

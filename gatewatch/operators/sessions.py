@@ -53,6 +53,16 @@ def paired_sessions(events: DataFrame) -> DataFrame:
         whole_seconds_between(F.col("event_timestamp"), F.col("prev_event_timestamp")).alias("seconds"))
 
 
+def sessions_so_far(events: DataFrame) -> DataFrame:
+    """Paired sessions, and one without an end for each device whose last event is a connect."""
+    acted = events.filter(F.col("device_ip").isNotNull() & F.col("event_action").isin(OPEN, CLOSE))
+    last = acted.groupBy("device_ip").agg(F.max(F.struct("event_timestamp", *ARRIVAL_ORDER, "event_action")).alias("last"))
+    open_ = last.filter(F.col("last.event_action") == OPEN).select(
+        "device_ip", F.col("last.event_timestamp").alias("session_start"), F.lit(None).cast("timestamp").alias("session_end"),
+        F.lit(None).cast("bigint").alias("seconds"))
+    return paired_sessions(events).unionByName(open_)
+
+
 def connected_seconds(sessions: DataFrame) -> DataFrame:
     """Total whole seconds per device over its sessions."""
     return sessions.groupBy("device_ip").agg(F.sum("seconds").alias("seconds"))
