@@ -118,12 +118,12 @@ def without_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_co
     Rows that repeat both id and text can't be told apart by a key, so these
     alone are merged by it.
     """
-    stays = (exact_duplicates(docs, id_column, text_column)
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
-             .agg(F.max("kept").alias("_kept"), (F.count("*") > 1).alias("_repeated")).filter("_kept"))
+    stays = (exact_duplicates(docs, id_column, text_column).groupBy("doc_id", "text_sha256")
+             .agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated")).filter("kept"))
     digest = F.sha2(ascii_lower(F.coalesce(F.col(text_column), F.lit(""))).cast("binary"), 256)
-    rows = docs.withColumn("_digest", digest)
-    found = rows.join(stays, rows[id_column].eqNullSafe(stays["_id"]) & (rows["_digest"] == stays["_sha256"]))
-    once = found.filter("not _repeated")
-    merged = found.filter("_repeated").dropDuplicates(["_id", "_sha256"])
-    return once.unionByName(merged).select(*docs.columns)
+    # The row travels as one column, so that no name of its own can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("id"), digest.alias("digest"))
+    found = rows.join(stays, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256")))
+    once = found.filter("not repeated")
+    merged = found.filter("repeated").dropDuplicates(["id", "digest"])
+    return once.unionByName(merged).select("row.*")

@@ -31,11 +31,13 @@ BREAKING = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select "
     "summary table tbody td tfoot th thead title tr ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: What follows a tag's name.  Quotes count only where a value begins, as browsers read them.
+ATTRIBUTES = r"""(?:[\s/]+|[^\s/>][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?)?)*+"""
 #: Comments, elements without text of the page and tags.  Of these elements only an svg can close itself.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*(?<=/)>"""
-    r"""|<(script|style|template|noscript|svg|iframe|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"""
+    r"""|<(script|style|template|noscript|svg|iframe|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"""
+    rf"""|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|<(?:[!?]|/(?![a-z]))[^>]*>""", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 PATH_WIDTH, WORD_WIDTH, HIDDEN = 96, 32, 24

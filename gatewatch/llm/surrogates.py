@@ -6,7 +6,8 @@ script.  A secret key decides which, so the same entity gets the same
 surrogate in every document, and nobody without the key can tell the
 original.  A table of all entities is checked for collisions: no two
 entities share a surrogate, and none is given one that really occurs.
-Only DataFrame functions are used.
+Names are settled word by word, so a surname stays the same with and without
+a first name, and no other name has it.  Only DataFrame functions are used.
 
 A name is detected by the title before it.  Wherever else its words stand in
 the same document in the same spelling, they are replaced too, even where they
@@ -46,6 +47,8 @@ PATTERNS = {
 PERSONS = {"woman": WOMAN, "man": MAN, "person": ANYONE}
 ANY = "|".join([*PATTERNS.values(), rf"(?<!\p{{L}}){TITLE}{NAMED}"])
 PATTERNS |= {kind: rf"(?<!\p{{L}}){title}{NAMED}" for kind, title in PERSONS.items()}
+#: Kinds of words in names.
+FIRST_WOMAN, FIRST, SURNAME = "first name of a woman", "first name", "surname"
 #: What precedes the part of an entity that is replaced: a country code or titles.
 KEPT = rf"^(?:\+\d{{1,3}}(?=\D)|(?:{TITLE}\.? )+)?"
 
@@ -88,20 +91,16 @@ def _surrogate(key: str) -> Column:
                              .when(c.rlike(r"\p{L}"), _pick(letters, _draw(key, core, attempt, i))).otherwise(c))
         return F.array_join(F.transform(F.split(text, ""), swap), "")
 
-    def name(word: Column, place: Column) -> Column:
-        # Drawn from the word alone, so that a surname is the same with and without a first name.
+    def name(word: Column) -> Column:
         part = lambda i, latin, cyrillic: F.when(word.rlike(r"\p{IsCyrillic}"), _pick(cyrillic, _draw(key, word, attempt, i))
                                                  ).otherwise(_pick(latin, _draw(key, word, attempt, i)))
         syllables = F.transform(F.sequence(F.lit(1), 2 + F.least(attempt, F.lit(6))), lambda i: F.concat(
             part(2 * i, "bdfgklmnprstvz", "бдфгклмнпрствз"), part(2 * i + 1, "aeiou", "аеиоу")))
-        last = F.when((place == 0) & (kind == "woman"), part(F.lit(0), "a", "а")).otherwise(part(F.lit(0), "nrst", "нрст"))
+        last = F.when(kind == FIRST_WOMAN, part(F.lit(0), "a", "а")).otherwise(part(F.lit(0), "nrst", "нрст"))
         return F.initcap(F.concat(F.array_join(syllables, ""), last))
 
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (1 + _draw(key, core, attempt, i) % 223).cast("string"))
     kept = F.regexp_extract(core, r"^[^|]*\|", 0)
-    words = F.split(core, " ")
-    # A full name has its surname last; a single word after a title is a surname.
-    names = F.transform(words, lambda word, i: name(word, F.when(F.size(words) > 1, i).otherwise(1)))
     local = scrambled(F.substring_index(core, "@", 1), "abcdefghijklmnopqrstuvwxyz")
     longer = F.when(attempt > 3, attempt.cast("string")).otherwise("")  # short ones can run out
     domain = F.element_at(F.array(*map(F.lit, ("@example.com", "@example.net", "@example.org"))),
@@ -109,23 +108,36 @@ def _surrogate(key: str) -> Column:
     return (F.when(kind == "email", F.concat(local, longer, domain))
             .when(kind == "address", F.array_join(octets, "."))
             .when(kind == "secret", scrambled(core, "abcdef"))
-            .when(kind.isin(*PERSONS), F.array_join(names, " "))
+            .when(kind.isin(FIRST_WOMAN, FIRST, SURNAME), name(core))
             .otherwise(F.concat(kept, scrambled(F.substr(core, F.length(kept) + 1), "a"))))
 
 
+def _parts(entity: Column) -> Column:
+    """What gets surrogates of its own: the entity, or the words of a name."""
+    words = F.split(entity["core"], " ")
+    # A full name has its surname last; a single word after a title is a surname.
+    kind = lambda i: F.when(i == F.size(words) - 1, SURNAME).when(entity["kind"] == "woman", FIRST_WOMAN).otherwise(FIRST)
+    names = F.transform(words, lambda word, i: F.struct(kind(i).alias("kind"), word.alias("core")))
+    return F.when(entity["kind"].isin(*PERSONS), names).otherwise(F.array(entity))
+
+
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``kind, core, surrogate`` of each distinct entity; surrogates are distinct and none is an entity."""
-    known = saved(entities.select("kind", "core").distinct(), "entities")
+    """``kind, core, surrogate`` of each distinct entity; surrogates are distinct and none is an entity.
+
+    Words of names are told apart from all others, whatever their kind.
+    """
+    family = F.when(F.col("kind").isin(FIRST_WOMAN, FIRST, SURNAME), "name").otherwise(F.col("kind")).alias("family")
+    known = saved(entities.select("kind", "core", family).distinct(), "entities")
     table = known.withColumn("attempt", F.lit(0))
     while True:
-        same = Window.partitionBy("kind", "surrogate").orderBy("attempt", "core")
-        real = known.select("kind", F.col("core").alias("surrogate"), F.lit(True).alias("real"))
+        same = Window.partitionBy("family", "surrogate").orderBy("attempt", "core", "kind")
+        real = known.select("family", F.col("core").alias("surrogate"), F.lit(True).alias("real")).distinct()
         table = saved(table.withColumn("surrogate", _surrogate(key)).withColumn("place", F.row_number().over(same))
-                      .join(real, ["kind", "surrogate"], "left"), "surrogates")
+                      .join(real, ["family", "surrogate"], "left"), "surrogates")
         taken = (F.col("place") > 1) | F.col("real").isNotNull()
         if table.where(taken).isEmpty():
             return table.select("kind", "core", "surrogate")
-        table = table.select("kind", "core", (F.col("attempt") + taken.cast("int")).alias("attempt"))
+        table = table.select("kind", "core", "family", (F.col("attempt") + taken.cast("int")).alias("attempt"))
 
 
 def _written(value: Column, entity: Column, surrogate: Column) -> Column:
@@ -162,25 +174,29 @@ def with_surrogates(docs: DataFrame, key: str, text_column: str = "text") -> Dat
     Texts without entities, null ones included, stay as they are.  All other
     columns are kept; an existing ``n_entities`` is replaced.
     """
-    text = F.col(text_column)
+    # The row travels as one column, so that no name of its own can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_column).alias("_text"))
+    text = F.col("_text")
     mentions = F.coalesce(F.regexp_extract_all(text, F.lit(f"({ANY})"), 1), F.array().cast("array<string>"))
-    marked = docs.withColumn("_mentions", mentions)
+    marked = rows.withColumn("_mentions", mentions)
     private = marked.where(F.size("_mentions") > 0)
     # Replacements are looked up by a document's list of entities: the table of
     # lists is small, and the documents themselves are joined once.
     listed = private.select(F.transform("_mentions", _entity).alias("_entities")).distinct()
-    listed = saved(listed, "entity-lists")
-    each = listed.select("_entities", F.posexplode("_entities").alias("place", "entity")).select("*", "entity.*")
-    table = surrogate_table(each, key)
-    found = each.join(table, ["kind", "core"]).groupBy("_entities").agg(
-        F.array_sort(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("_surrogates"))
-    found = found.withColumns({"_names": _name_words("_entities"), "_new_names": _name_words("_surrogates")})
+    listed = saved(listed.withColumn("list", F.monotonically_increasing_id()), "entity-lists")
+    each = (listed.select("list", F.posexplode("_entities").alias("place", "entity"))
+            .select("list", "place", F.posexplode(_parts(F.col("entity"))).alias("word", "part")).select("list", "place", "word", "part.*"))
+    in_order = lambda column: F.array_sort(F.collect_list(F.struct(column, "surrogate")))["surrogate"]
+    found = (each.join(surrogate_table(each, key), ["kind", "core"])
+             .groupBy("list", "place").agg(F.array_join(in_order("word"), " ").alias("surrogate"))
+             .groupBy("list").agg(in_order("place").alias("_surrogates")))
+    found = listed.join(found, "list").drop("list").withColumns({"_names": _name_words("_entities")})
+    found = found.withColumn("_new_names", _name_words("_surrogates"))
     between = F.split(text, ANY, -1)
     written = F.transform(F.col("_mentions"), lambda value, i: _written(
         value, F.get("_entities", i), F.get("_surrogates", i)))
     joined = F.array_join(F.zip_with(between, F.concat(written, F.array(F.lit(""))), lambda gap, new: F.concat(_without_names(gap), new)), "")
-    replaced = (private.withColumn("_entities", F.transform("_mentions", _entity)).join(found, "_entities")
-                .withColumns({text_column: joined, "n_entities": F.size("_mentions")}))
-    columns = [*(c for c in docs.columns if c != "n_entities"), "n_entities"]
-    clean = marked.where(F.size("_mentions") == 0).withColumn("n_entities", F.lit(0))
-    return clean.select(*columns).unionByName(replaced.select(*columns))
+    replaced = private.withColumn("_entities", F.transform("_mentions", _entity)).join(found, "_entities").withColumn("_text", joined)
+    columns = [F.col("_text").alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in docs.columns if c != "n_entities"]
+    return marked.where(F.size("_mentions") == 0).select(*columns, F.lit(0).alias("n_entities")).unionByName(
+        replaced.select(*columns, F.size("_mentions").alias("n_entities")))

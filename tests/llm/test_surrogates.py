@@ -75,5 +75,20 @@ def test_short_entities_stay_distinct(spark):
     assert not {r.text for r in out} & {t for _, t in rows}
 
 
+def test_many_names_stay_whole_and_distinct(spark):
+    """Each made-up person is named in full and by surname; women and men share surnames."""
+    syllables = ["ba", "co", "di", "fu", "ge", "ha", "jo", "ki", "lu", "me"]
+    word = lambda n: "".join(syllables[int(d)] for d in f"{n:04d}").capitalize()
+    title = lambda i: "Mrs" if i % 3 == 0 else "Mr"
+    rows = [(i, f"{title(i)} {word(9999 - i % 50)} {word(i // 2)} came. {title(i)} {word(i // 2)} left.") for i in range(6000)]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, _mentions string, list string")
+    found = {r.doc_id: re.fullmatch(r"Mrs? (\w+) (\w+) came\. Mrs? (\w+) left\.", r.text).groups() for r in with_surrogates(docs, "k").collect()}
+    assert all(last == alone for _, last, alone in found.values())
+    surnames = {(word(i // 2), last) for i, (_, last, _) in found.items()}
+    assert len(surnames) == len({new for _, new in surnames}) == 3000
+    assert not {new for _, new in surnames} & {old for old, _ in surnames}
+    assert {first[-1] for i, (first, _, _) in found.items() if i % 3 == 0} == {"a"}
+
+
 def test_empty_table(spark):
     assert with_surrogates(spark.createDataFrame([], "doc_id long, text string"), "k").collect() == []
