@@ -36,21 +36,24 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group that shares most runs of five words."""
-    # An id may stand for several texts, so each row has a key of its own.
-    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    groups = near_duplicate_groups(keyed, width=5, percent=80, id_column="row_key")
-    linked = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "near-copies")
-    members = linked.unionByName(linked.select(F.col("component_id").alias("row_key"), "component_id").distinct())
-    first = (members.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
-    copies = members.select("row_key").join(first, "row_key", "left_anti")
-    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
+    # An id may stand for several texts, so each row has a key of its own.  Rows
+    # travel as one column, so that none of their names can clash.
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    keyed = docs.select(key.alias("key"), "doc_id", "text", F.struct(*docs.columns).alias("row"))
+    groups = near_duplicate_groups(keyed, width=5, percent=80, id_column="key")
+    linked = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("key"), "component_id").distinct(), "near-copies")
+    members = linked.unionByName(linked.select(F.col("component_id").alias("key"), "component_id").distinct())
+    first = (members.join(keyed.select("key", "doc_id"), "key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key"))
+    copies = members.select("key").join(first, "key", "left_anti")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, personal data replaced by surrogates."""
-    written = with_surrogates(docs, spark.conf.get(KEY_SETTING, SAMPLE_KEY))
-    return written.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    written = with_surrogates(docs.select("text", F.struct(*docs.columns).alias("row")), spark.conf.get(KEY_SETTING, SAMPLE_KEY))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return written.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
