@@ -35,3 +35,15 @@ def test_a_repeated_id_loses_only_its_near_copy(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[1], rows[2], rows[4]}
+
+
+def test_other_columns_stay_as_they_are(spark):
+    """Whatever their names, which the stages may use for columns of their own."""
+    names = ["row_key", "key", "row", "id", "_id", "digest", "kept", "n_entities", "_mentions", "component_id"]
+    rows = [(1, "call a.b@x.org now", 18), (1, "call a.b@x.org now", 18), (2, "other words", 11), (3, None, 0)]
+    docs = spark.createDataFrame([(*r, *(f"{r[0]} {name}" for name in names)) for r in rows],
+                                 "doc_id long, text string, n_chars int, " + ", ".join(f"{name} string" for name in names))
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.replace_personal_data):
+        docs = stage(spark, docs, "")
+    found = docs.orderBy("doc_id").collect()
+    assert [r.doc_id for r in found] == [1, 2, 3] and all(r[name] == f"{r.doc_id} {name}" for r in found for name in names)
