@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 
-from gatewatch.llm.toxicity import SpanTagger, cue_stems, fitted_tagger, spans, toxicity
+from gatewatch.llm.queries import toxic_documents
+from gatewatch.llm.toxicity import SpanTagger, fitted_tagger, spans, telling_cues, toxicity
 
 
 def test_marginals_equal_enumeration():
@@ -22,9 +24,22 @@ def test_marginals_equal_enumeration():
 
 
 def test_cues_explain_toxic_documents_only():
-    toxic = [{"mud-", f"w{i}", "the"} for i in range(30)] + [{"slime", f"v{i}", "the"} for i in range(12)]
-    clean = [{"the", f"c{i}"} for i in range(50)]
-    assert cue_stems(toxic, clean, set) == {"mud-", "slime"}
+    once = lambda *stems: {(stem, 1) for stem in stems}
+    toxic = [once("mud-", f"w{i}", "the") for i in range(30)] + [once("slime", f"v{i}", "the") for i in range(12)]
+    clean = [once("the", f"c{i}") for i in range(50)]
+    assert telling_cues(toxic, clean) == {("mud-", 1), ("slime", 1)}
+    # Words that many toxic documents have count even where others explain the same documents; some tell only if repeated.
+    toxic = [once("mud-", "slime") for _ in range(30)] + [once("the") | {("the", 2), ("the", 3)} for _ in range(12)]
+    assert telling_cues(toxic, clean) == {("mud-", 1), ("slime", 1), ("the", 2), ("the", 3)}
+
+
+def test_held_out_documents(spark, data_root):
+    """Nearly all toxic documents that took no part in training are found, and few clean ones."""
+    folder = f"{data_root}/sf0.1"
+    found = toxic_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null").collect()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and r.predicted == (r.score >= 0.3) for r in found)
+    of = lambda label: [r.predicted for r in found if r.held_out and r.toxic == label]
+    assert sum(of(1)) > 0.9 * len(of(1)) and sum(of(0)) < 0.02 * len(of(0))
 
 
 def test_learns_inflected_insults_from_document_labels(spark):
