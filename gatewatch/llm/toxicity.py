@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,32 +40,33 @@ def _stems(word: str) -> set[str]:
     return {word, *(word[:n] + "-" for n in PREFIXES if len(word) >= n)} - {""}
 
 
-def _cues(words: list[str], stems: dict[str, set[str]]) -> set[tuple[str, int]]:
-    """A document's stems, each with the numbers up to 3 that it occurs at least as often: some tell only when repeated."""
+def _cues(words: list[str], stems: dict[str, tuple[str, ...]]) -> set[str]:
+    """A document's stems, and those that occur twice or three times with that number: some tell only when repeated."""
     counts = Counter(stem for word in words for stem in stems[word])
-    return {(stem, times) for stem, count in counts.items() for times in range(1, min(count, 3) + 1)}
+    repeated = {f"{stem} {times}" for stem, count in counts.items() if count > 1 for times in range(2, min(count, 3) + 1)}
+    return repeated.union(counts)
 
 
-def telling_cues(toxic: list[set], clean: list[set], least_gain: int = 5, odds: float = 20.0) -> set[tuple[str, int]]:
-    """Cues that explain the toxic documents, chosen greedily from those of each document.
+def telling_cues(toxic: list, clean: list, cues_of: Callable[..., set[str]], least_gain: int = 5, odds: float = 20.0) -> set[str]:
+    """Cues that explain the toxic documents, chosen greedily; ``cues_of`` gives a document's cues.
 
     A cue must be ``odds`` times as frequent in toxic as in clean documents
     and account for ``least_gain`` documents that no earlier one does, or for
     one if four times as many toxic documents have it.  One that a tenth of
     the toxic documents have counts in any case.
     """
-    in_toxic = Counter(cue for doc in toxic for cue in doc)
-    in_clean = Counter(cue for doc in clean for cue in doc if in_toxic[cue] >= least_gain)
+    in_toxic = Counter(cue for doc in toxic for cue in cues_of(doc))
+    in_clean = Counter(cue for doc in clean for cue in cues_of(doc) if in_toxic[cue] >= least_gain)
     telling = {cue for cue, count in in_toxic.items() if count >= least_gain
                and count / (len(toxic) + 1) >= odds * (in_clean[cue] + 0.5) / (len(clean) + 1)}
     open_ = defaultdict(set)
     for i, doc in enumerate(toxic):
-        for cue in doc & telling:
+        for cue in cues_of(doc) & telling:
             open_[cue].add(i)
     chosen = {cue for cue in telling if 10 * in_toxic[cue] >= len(toxic)}
     while open_:
         # Of cues that explain as much, the longest is the most specific.
-        best = max(open_, key=lambda cue: (len(open_[cue]), len(cue[0]), cue))
+        best = max(open_, key=lambda cue: (len(open_[cue]), len(cue), cue))
         explained = open_.pop(best)
         chosen.add(best)
         open_ = {cue: left for cue, docs in open_.items()
@@ -157,14 +158,14 @@ def trained_tagger(texts: list[str], toxic: list[bool], importance: dict[bool, f
     if len(set(toxic)) < 2:
         return tagger
     split = [text.split() for text in texts]
-    stems = {word: _stems(word) for words in split for word in words}
-    own = [_cues(words, stems) for words in split]
-    telling = telling_cues([cues for cues, t in zip(own, toxic) if t], [cues for cues, t in zip(own, toxic) if not t])
+    stems = {word: tuple(_stems(word)) for word in set().union(*split)}
+    telling = telling_cues([words for words, t in zip(split, toxic) if t], [words for words, t in zip(split, toxic) if not t],
+                           lambda words: _cues(words, stems))
 
     rng = np.random.default_rng(seed)
     stretches = []
-    for words, cues, is_toxic in zip(split, own, toxic):
-        offending = {stem for stem, _ in cues & telling} if is_toxic else set()
+    for words, is_toxic in zip(split, toxic):
+        offending = {cue.partition(" ")[0] for cue in _cues(words, stems) & telling} if is_toxic else set()
         tags = np.array([not offending.isdisjoint(stems[word]) for word in words], dtype=int)
         at = rng.choice(np.flatnonzero(tags)) if tags.any() else rng.integers(len(words) + 1)
         begin = max(0, at - rng.integers(window))

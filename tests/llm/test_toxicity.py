@@ -24,13 +24,12 @@ def test_marginals_equal_enumeration():
 
 
 def test_cues_explain_toxic_documents_only():
-    once = lambda *stems: {(stem, 1) for stem in stems}
-    toxic = [once("mud-", f"w{i}", "the") for i in range(30)] + [once("slime", f"v{i}", "the") for i in range(12)]
-    clean = [once("the", f"c{i}") for i in range(50)]
-    assert telling_cues(toxic, clean) == {("mud-", 1), ("slime", 1)}
+    toxic = [{"mud-", f"w{i}", "the"} for i in range(30)] + [{"slime", f"v{i}", "the"} for i in range(12)]
+    clean = [{"the", f"c{i}"} for i in range(50)]
+    assert telling_cues(toxic, clean, set) == {"mud-", "slime"}
     # Words that many toxic documents have count even where others explain the same documents; some tell only if repeated.
-    toxic = [once("mud-", "slime") for _ in range(30)] + [once("the") | {("the", 2), ("the", 3)} for _ in range(12)]
-    assert telling_cues(toxic, clean) == {("mud-", 1), ("slime", 1), ("the", 2), ("the", 3)}
+    toxic = [{"mud-", "slime"} for _ in range(30)] + [{"the", "the 2", "the 3"} for _ in range(12)]
+    assert telling_cues(toxic, clean, set) == {"mud-", "slime", "the 2", "the 3"}
 
 
 def test_held_out_documents(spark, data_root):
