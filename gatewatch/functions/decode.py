@@ -69,12 +69,13 @@ def decode_fields(text: Column, schema: T.StructType) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema))
 
 
-def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_records(records: DataFrame, keep_value: bool = False, mark_malformed: bool = False) -> DataFrame:
     """Bus records (``key, value, topic, ...``) to record columns plus the
     fifteen event fields and ``event_timestamp``.
 
     The broker timestamp is renamed ``bus_timestamp`` so that it cannot be
-    confused with the event's own ``timestamp`` text.
+    confused with the event's own ``timestamp`` text.  ``keep_value`` adds the
+    payload's text, ``mark_malformed`` whether it is anything but a JSON object.
     """
     text = payload_text(F.col("value"))
     event = decode_fields(text, WIDE_SCHEMA)
@@ -85,7 +86,8 @@ def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     # A generator keeps Spark from merging the projections, which would parse
     # the payload again for every field that is used.
     decoded = records.select(*cols, F.explode_outer(F.array(event)).alias("e"))
-    decoded = decoded.select(*[c for c in decoded.columns if c != "e"],
+    marks = [F.col("e").isNull().alias("malformed")] if mark_malformed else []
+    decoded = decoded.select(*[c for c in decoded.columns if c != "e"], *marks,
                              *[F.col("e")[n].alias(n) for n in EVENT_COLUMNS])
     return decoded.withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
 

@@ -62,10 +62,15 @@ def utc_day(ts: Column) -> Column:
     return F.to_date(utc_wall(ts))
 
 
+def slot_start(ts: Column, seconds: int) -> Column:
+    """Start of the slot holding ``ts``, where slots of ``seconds`` follow each other from 1970-01-01 UTC."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
+
+
 def hour_start(ts: Column) -> Column:
     """Start of the UTC clock hour holding ``ts``."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return slot_start(ts, 3600)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

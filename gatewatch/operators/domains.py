@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from gatewatch.functions.decode import ARRIVAL_ORDER
 from gatewatch.functions.eventtime import hour_start, utc_day
+from gatewatch.functions.ordered import join_null_safe, with_previous
+from gatewatch.functions.text import non_empty
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1%, so a
 # tolerance of 5% is five standard deviations.
 DISTINCT_RSD = 0.01
+MIN_BEACON_LOOKUPS = 10
 
 
 def folded(col):
@@ -83,6 +86,35 @@ def first_seen(dns: DataFrame) -> DataFrame:
                       F.col("_first.device_ip").alias("first_device"), "queries", "devices")
 
 
+def beacons(dns: DataFrame, min_lookups: int = MIN_BEACON_LOOKUPS) -> DataFrame:
+    """How regularly each device looks up each domain.
+
+    A gateway, device and lower-cased domain with at least ``min_lookups``
+    (two or more) lookups at different times gives one row: the median
+    number of seconds between lookups, the median distance from it, and
+    that distance as a share of the median, 0 for a perfect beacon.
+
+    Equal intervals are counted before they meet.  The intervals of a pair
+    add up to no more than the time observed, so even a pair with most of
+    all lookups has few different ones: 2.2 million at the very most in a month.
+    """
+    pair = ["gateway_id", "device_ip", "domain"]
+    lookups = named_domains(dns).filter(non_empty(F.col("device_ip"))).select(*pair, "event_timestamp").distinct()
+    timed = with_previous(lookups, pair, ["event_timestamp"], ["event_timestamp"],
+                          bucket=F.unix_date(utc_day(F.col("event_timestamp"))))
+    interval = F.unix_micros("event_timestamp") - F.unix_micros("prev_event_timestamp")
+    intervals = timed.filter("prev_event_timestamp is not null").groupBy(*pair, interval.alias("interval")).agg(
+        F.count(F.lit(1)).alias("times"))
+    usual = intervals.groupBy(*pair).agg(
+        (F.sum("times") + 1).alias("lookups"), F.percentile("interval", F.lit(0.5), F.col("times")).alias("median")).filter(
+        F.col("lookups") >= min_lookups)
+    distance = F.abs(F.col("interval") - F.col("median"))
+    spread = join_null_safe(intervals, usual, pair).groupBy(*pair, "lookups", "median").agg(
+        F.percentile(distance, F.lit(0.5), F.col("times")).alias("deviation"))
+    return spread.select(*pair, "lookups", (F.col("median") / 1e6).alias("median_interval"),
+                         (F.col("deviation") / 1e6).alias("deviation"), (F.col("deviation") / F.col("median")).alias("variation"))
+
+
 def query_type_mix(dns: DataFrame) -> DataFrame:
     """DNS queries per gateway, UTC day and query type, with each type's
     share of the gateway's queries that day."""

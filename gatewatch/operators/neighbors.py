@@ -185,7 +185,8 @@ def presence_runs(polls: DataFrame) -> DataFrame:
     A device's row starts a new run unless the device was also listed in
     the gateway's previous poll.  ``ended_at`` is the time of the first
     poll after the run (where the device is absent), or null when the run
-    reaches the gateway's last poll.
+    reaches the gateway's last poll.  ``device_mac`` is the one of the run's
+    last poll.
     """
     snap = snapshots(sequenced_polls(polls), ["prev_seq", "next_captured_at"])
     w = Window.partitionBy("gateway_id", "device_ip").orderBy("seq")
@@ -195,13 +196,13 @@ def presence_runs(polls: DataFrame) -> DataFrame:
     runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     agg = runs.groupBy("gateway_id", "device_ip", "_run").agg(
         F.min(F.struct("seq", "captured_at")).alias("_first"),
-        F.max(F.struct("seq", "next_captured_at")).alias("_last"),
+        F.max(F.struct("seq", "next_captured_at", "device_mac")).alias("_last"),
         F.count(F.lit(1)).alias("polls"),
         F.count_distinct(mac_key(F.col("device_mac"))).alias("macs"))
     return agg.select("gateway_id", "device_ip",
                       F.col("_first.seq").alias("first_seq"), F.col("_first.captured_at").alias("first_seen"),
                       F.col("_last.seq").alias("last_seq"), F.col("_last.next_captured_at").alias("ended_at"),
-                      "polls", "macs")
+                      "polls", "macs", F.col("_last.device_mac").alias("device_mac"))
 
 
 def connected_time(runs: DataFrame) -> DataFrame:

@@ -30,6 +30,28 @@ def usage_by_mac(flows: DataFrame, queries: DataFrame, snapshots: DataFrame) ->
         F.count_distinct(F.lower("domain")).alias("domains"))
 
 
+def session_usage(runs: DataFrame, flows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Traffic and DNS use of every device session, idle ones included.
+
+    Each line belongs to the session of its gateway and address that began
+    last up to then, unless that one had ended.  What lies in no session is
+    summed per gateway and address, with null session columns.  Sessions
+    and lines are stacked, not joined, so a busy session is summed in parts.
+    """
+    device, session = ["gateway_id", "device_ip"], ["first_seq", "first_seen", "ended_at", "device_mac"]
+    lines = flows.select(*device, "captured_at", "bytes_sent", "bytes_received").unionByName(
+        queries.select(*device, "captured_at", F.lower("domain").alias("domain")), allowMissingColumns=True)
+    begun = runs.select(*device, F.col("first_seen").alias("captured_at"), "first_seq", F.struct(*session).alias("session"))
+    booked = with_latest(lines, begun, device, "captured_at", ["first_seq"], "session")
+    over = F.col("session.ended_at") <= F.col("captured_at")
+    used = booked.withColumn("session", F.when(~F.coalesce(over, F.lit(False)), F.col("session")))
+    every = used.select(*device, "session.*", "bytes_sent", "bytes_received", "domain").unionByName(
+        runs.select(*device, *session), allowMissingColumns=True)
+    return every.groupBy(*device, *session).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("bytes_sent", "bytes_received")],
+        F.count("domain").alias("queries"), F.count_distinct("domain").alias("domains"))
+
+
 def side_by_side(reports: list[DataFrame]) -> DataFrame:
     """One row per ``gateway_id`` and ``day`` of any report, with the sums of all their figures.
 

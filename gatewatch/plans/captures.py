@@ -35,11 +35,21 @@ def net_flow_usage(spark: SparkSession, folder: str) -> DataFrame:
     return captures.net_flow_usage(read_table(spark, folder, "flow_polls"))
 
 
+def _full_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """DNS lines that name both a device and a domain."""
+    return captures.parsed_dns_lines(_lines(spark, folder)).filter(
+        F.col("accepted") & non_empty(F.col("device_ip")) & non_empty(F.col("domain")))
+
+
+def session_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage record of every device session, with usage outside any session kept apart."""
+    return overview.session_usage(neighbors.presence_runs(read_table(spark, folder, "neighbor_polls")),
+                                  captures.flow_growth(read_table(spark, folder, "flow_polls")), _full_queries(spark, folder))
+
+
 def device_usage_by_mac(spark: SparkSession, folder: str) -> DataFrame:
     """Daily flow bytes and DNS queries per MAC that held the address at that moment."""
-    queries = captures.parsed_dns_lines(_lines(spark, folder)).filter(
-        F.col("accepted") & non_empty(F.col("device_ip")) & non_empty(F.col("domain")))
-    return overview.usage_by_mac(captures.flow_usage(_lines(spark, folder)), queries,
+    return overview.usage_by_mac(captures.flow_usage(_lines(spark, folder)), _full_queries(spark, folder),
                                  neighbors.neighbor_snapshots(read_table(spark, folder, "neighbor_polls")))
 
 

@@ -42,6 +42,11 @@ def domain_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return domains.first_seen(_dns(spark, folder))
 
 
+def dns_beacons(spark: SparkSession, folder: str, min_lookups: int = domains.MIN_BEACON_LOOKUPS) -> DataFrame:
+    """Domains that a device looks up at near-constant intervals, as malware calling home does."""
+    return domains.beacons(_dns(spark, folder), min_lookups)
+
+
 def dns_query_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """DNS queries per gateway, day and query type, with shares."""
     return domains.query_type_mix(_dns(spark, folder))

@@ -34,7 +34,7 @@ def connection_collector(spark: SparkSession, folder: str, bus_folder: str | Non
 
 def device_presence_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive polls listing each device."""
-    return neighbors.presence_runs(_polls(spark, folder))
+    return neighbors.presence_runs(_polls(spark, folder)).drop("device_mac")
 
 
 def connected_time_from_polls(spark: SparkSession, folder: str) -> DataFrame:
