@@ -11,13 +11,13 @@ from gatewatch.plans import alerts, captures, counters, domains, gold, inputs, p
 
 BATCH_JOBS = {
     "alerts": [alerts.anomaly_alerts_batch, alerts.activity_monitor, alerts.dns_first_crossing,
-               alerts.alert_history_daily],
+               alerts.alert_history_daily, alerts.alert_incidents],
     "usage": [usage.bandwidth_totals_with_defaults, usage.device_usage_rank, usage.gateway_device_usage],
     "sessions": [sessions.device_sessions_paired, sessions.connected_seconds_per_device,
                  sessions.session_length_distribution, sessions.approx_session_length_quantiles],
     "domains": [domains.top_domains_casefolded, domains.hourly_dns_volume, domains.approx_heavy_hitter_domains,
                 domains.approx_distinct_devices_per_domain, domains.approx_daily_distinct_domains,
-                domains.domain_first_seen],
+                domains.domain_first_seen, domains.dns_beacons],
     "gold": [gold.gold_device_usage_summary, gold.gold_top_domains, gold.gold_hourly_bandwidth],
     "quality": [quality.validate_events, quality.event_type_census, quality.late_event_report,
                 quality.quarantine_rate_by_gateway, quality.duplicate_delivery_report],
@@ -27,7 +27,7 @@ BATCH_JOBS = {
               polls.device_seen_events, polls.new_devices_daily, polls.discovery_events, polls.device_tracker],
     "captures": [captures.flow_usage_events, captures.flow_top_talkers, captures.dns_collector,
                  captures.dns_epoch_producer, captures.dns_reject_rate, captures.top_domains_per_gateway_day,
-                 captures.device_dns_profile],
+                 captures.device_dns_profile, captures.session_usage],
     "counters": [counters.counter_usage_deltas, counters.counter_resets, counters.gateway_hourly_throughput,
                  counters.bandwidth_collector],
 }
