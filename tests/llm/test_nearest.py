@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from gatewatch.llm.nearest import nearest_neighbors
+from gatewatch.llm import nearest
+from gatewatch.llm.nearest import fitted_forest, nearest_neighbors
 
 SCHEMA = "vec_id long, embedding array<float>, rank int, tree int"
 
@@ -63,3 +64,26 @@ def test_each_length_is_searched_by_itself(spark):
     assert by_query(nearest_neighbors(table, is_query, leaf_rows=1000)) == expected
     # A sample of two vectors misses a length at least.
     assert by_query(nearest_neighbors(table, is_query, leaf_rows=1000, sample_rows=2)) == expected
+
+
+def test_a_query_travels_once_to_each_part():
+    rng = np.random.default_rng(5)
+    sample = rng.normal(size=(3000, 16))
+    forest = fitted_forest(sample, share=0.01, k=10, trees=4, leaf_rows=256, recall=0.95, rng=rng)
+    plans = list(forest.plans(sample[:20]))
+    assert forest.searched > 2 * nearest.PARTS
+    assert len(plans) == len({(query, part) for query, part, _ in plans}) <= 20 * (nearest.PARTS + 8)
+    for number in range(20):
+        leaves = np.concatenate([there for query, _, there in plans if query == number])
+        assert len(set(leaves.tolist())) == len(leaves) == forest.searched
+        assert set(forest.leaves(sample[number:number + 1])[0].tolist()) <= set(leaves.tolist())
+
+
+def test_many_parts_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=8).round(3).tolist()) for i in range(2000)]
+    table = spark.createDataFrame([(*r, 1, 2) for r in rows], SCHEMA)
+    find = lambda: by_query(nearest_neighbors(table, F.col("vec_id") % 10 == 0, leaf_rows=32))
+    whole = find()
+    monkeypatch.setattr(nearest, "PART_NUMBERS", 2000)
+    assert find() == whole
