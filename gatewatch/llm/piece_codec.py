@@ -1,128 +1,113 @@
-"""Encoding texts into SentencePiece ids and back, as joins and aggregates.
-
-Each distinct word's substrings, up to the longest piece, are joined to the
-table of pieces.  What matches are the edges of the word's lattice.  Grouped
-by word and sorted by where they end, they are folded into the best path by
-Spark's ``aggregate``.  Documents then look up their words.
-
-Words are shuffled before their lattices are built, so edges, which are many
-times the words, are grouped where they arise.
-
-A lattice as rows grows with the square of the word's length.  Very long words,
-such as base64 or text in a script without spaces, are therefore solved one at a
-time in memory that grows with their length only.
+"""Encoding texts into SentencePiece ids and back, by the best path through each word's lattice.
+
+The edges of a word's lattice are the pieces found in it; an Aho-Corasick
+automaton reports them by where they end, longest first.  The best path to
+each character keeps only where its last piece starts, so that memory grows
+with the word's length.  Pieces never go across words: a task solves each
+distinct word once while it remembers it, and texts are encoded where they are
+read, without a shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.llm.vocabulary import SPACE, Vocabulary, default_model, unigram_vocabulary
-from gatewatch.session import saved
+from gatewatch.llm.vocabulary import SPACE, default_model, unigram_vocabulary
 
 NO_IDS = "array<int>"
-WORDS_PER_TASK = 20_000  # whose edges are sorted in memory
-LONG_WORD = 100  # characters
-
-
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """``piece, id, score``; as many rows as the vocabulary has pieces."""
-    rows = [(piece, id_, score) for piece, (id_, score) in unigram_vocabulary(path).pieces.items()]
-    return spark.createDataFrame(rows, "piece string, id int, score double")
-
-
-def _byte_values(text: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.octet_length(text)), lambda i: F.conv(
-        F.hex(F.substring(text.cast("binary"), i, F.lit(1))), 16, 10).cast("int"))
-
-
-def best_path(word: str, vocabulary: Vocabulary, longest: int) -> np.ndarray:
-    """The word's ids, read back from where the best path's last piece starts at each character."""
-    pieces, scores, starts = vocabulary.pieces, [0.0], np.zeros(len(word) + 1, dtype=np.int32)
-    for end in range(1, len(word) + 1):
-        best = None
-        for start in range(max(0, end - longest), end):
-            piece = pieces.get(word[start:end])
-            if piece or start == end - 1:
-                score = scores[start] + (piece[1] if piece else vocabulary.unknown_score)
-                if best is None or score > best:
-                    best, starts[end] = score, start
-        scores.append(best)
-    ids, end = [], len(word)
-    while end:
-        start = int(starts[end])
-        piece = pieces.get(word[start:end])
-        ids += [piece[0]] if piece else [vocabulary.byte_ids[b] for b in reversed(word[start:end].encode("utf-8", "replace"))]
-        end = start
-    return np.array(ids[::-1], dtype=np.int32)
-
-
-def _encoded_long_words(words: DataFrame, path: str) -> DataFrame:
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = unigram_vocabulary(path)
-        longest = max(map(len, vocabulary.pieces))
-        for batch in batches:
-            yield batch.assign(ids=[best_path(word, vocabulary, longest) for word in batch["word"]])
-
-    return words.mapInPandas(encode, "word string, ids array<int>")
-
-
-def encoded_words(words: DataFrame, path: str) -> DataFrame:
-    """``word, ids``: the best path through the lattice of each distinct ``word``.
-
-    Of paths with equal scores the one with the longest last piece wins.  A
-    character without a piece of its own can be spelled in bytes.
-    """
-    vocabulary = unigram_vocabulary(path)
-    longest = max(map(len, vocabulary.pieces))
-    every = saved(words.select("word").distinct(), "distinct-words")
-    words = every.where(F.length("word") <= LONG_WORD)
-    spread = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
-    starts = spread.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    ends = F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("word"))))
-    spans = starts.select("word", "start", ends.alias("end")).withColumn(
-        "piece", F.substr("word", F.col("start") + 1, F.col("end") - F.col("start")))
-    # The vocabulary's size doesn't follow the corpus.
-    found = spans.join(F.broadcast(_pieces(words.sparkSession, path)), "piece", "left").where("id is not null or end = start + 1")
-    first_byte = vocabulary.byte_ids[0]  # the others follow in order
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(
-        F.transform(_byte_values(F.col("piece")), lambda b: b + first_byte))
-    edge = F.struct("end", "start", F.coalesce("score", F.lit(vocabulary.unknown_score)).alias("score"), ids.alias("ids"))
-    lattices = found.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-
-    def extended(paths: Column, edge: Column) -> Column:
-        """``paths[i]`` is the best path to character ``i``; all before the edge's end are final."""
-        before = F.get(paths, edge["start"])
-        path_ = F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        rival = F.get(paths, edge["end"])
-        return (F.when(rival.isNull(), F.concat(paths, F.array(path_)))
-                .when(path_["score"] > rival["score"], F.concat(F.slice(paths, F.lit(1), edge["end"]), F.array(path_)))
-                .otherwise(paths))
-
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast(NO_IDS).alias("ids")))
-    short = lattices.select("word", F.aggregate("edges", start, extended, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
-    return short.unionByName(_encoded_long_words(every.where(F.length("word") > LONG_WORD), path))
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+REMEMBERED_WORDS = 300_000  # by a task
+LONG_WORD = 100  # characters; longer words aren't remembered
+
+
+class Lattice:
+    """The best path through the lattice of a word, for one vocabulary."""
+
+    def __init__(self, path: str):
+        import ahocorasick
+
+        self.vocabulary = unigram_vocabulary(path)
+        self.automaton = ahocorasick.Automaton()
+        for piece, (id_, score) in self.vocabulary.pieces.items():
+            self.automaton.add_word(piece, (len(piece), score, id_))
+        self.automaton.make_automaton()
+        self.known: dict[str, list[int]] = {}
+
+    def best_path(self, word: str) -> list[int]:
+        """The ids of the path with the highest score; of equal ones, the one with the longest last piece.
+
+        A character without a piece of its own can be spelled in bytes.
+        """
+        pieces, _, unknown = self.vocabulary
+        if word in pieces and len(word) == 1:
+            return [pieces[word][0]]
+        best: list[float | None] = [0.0] + [None] * len(word)
+        last: list[tuple[int, int]] = [(0, 0)] * (len(word) + 1)  # start and id of the last piece; -1: bytes
+        done = 0
+
+        def spelled_until(end: int) -> None:
+            nonlocal done
+            while done < end:
+                if word[done] not in pieces:
+                    score = best[done] + unknown
+                    if best[done + 1] is None or score > best[done + 1]:
+                        best[done + 1], last[done + 1] = score, (done, -1)
+                done += 1
+
+        for at, (length, piece_score, id_) in self.automaton.iter(word):
+            spelled_until(at)
+            start = at + 1 - length
+            score = best[start] + piece_score
+            if best[at + 1] is None or score > best[at + 1]:
+                best[at + 1], last[at + 1] = score, (start, id_)
+        spelled_until(len(word))
+        ids, end = [], len(word)
+        while end:
+            start, id_ = last[end]
+            ids += [id_] if id_ >= 0 else [self.vocabulary.byte_ids[b] for b in reversed(word[start].encode("utf-8", "replace"))]
+            end = start
+        return ids[::-1]
+
+    def encode(self, text: str) -> np.ndarray:
+        known, ids = self.known, []
+        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []:
+            found = known.get(word)
+            if found is None:
+                found = self.best_path(word)
+                if len(word) <= LONG_WORD:
+                    if len(known) >= REMEMBERED_WORDS:
+                        known.clear()
+                    known[word] = found
+            ids += found
+        return np.array(ids, dtype=np.int32)
+
+
+@cache
+def lattice(path: str) -> Lattice:
+    """The lattice solver of a model file, built once per Python process."""
+    return Lattice(path)
 
 
 def encoded(docs: DataFrame, model_path: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, ids`` of every row; a null or empty text has no ids."""
     path = model_path or default_model()
-    text = F.concat(F.lit(SPACE), F.translate(F.nullif(F.col(text_column), F.lit("")), " ", SPACE))
-    words = F.regexp_extract_all(text, F.lit(f"({SPACE}*[^{SPACE}]+|{SPACE}+)"), 1)
-    # Rows are numbered once and saved, since ids may repeat.
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), words.alias("words")),
-                 "document-words")
-    each = rows.select("row", F.posexplode("words").alias("place", "word"))
-    table = saved(encoded_words(each, path), "encoded-words")
-    joined = each.join(table, "word").groupBy("row").agg(
-        F.flatten(F.array_sort(F.collect_list(F.struct("place", "ids")))["ids"]).alias("ids"))
-    return rows.select("row", "doc_id").join(joined, "row", "left").select(
-        "doc_id", F.coalesce("ids", F.array().cast(NO_IDS)).alias("ids"))
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):  # ids take several times the memory of texts
+                some = batch.iloc[start:start + 500]
+                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": [lattice(path).encode(text) for text in some["text"]]})
+
+    rows = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return rows.mapInPandas(solved, f"doc_id string, ids {NO_IDS}").withColumn(
+        "doc_id", F.col("doc_id").cast(docs.schema[id_column].dataType))
 
 
 def decoded(rows: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -61,3 +61,8 @@ def test_ties_go_to_the_longest_last_piece():
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts(docs).collect() == [] and decoded(encoded(docs)).collect() == []
+
+
+def test_texts_are_encoded_where_they_are_read(spark):
+    docs = spark.createDataFrame([(1, "the end")], "doc_id long, text string")
+    assert "Exchange" not in decoded(encoded(docs))._jdf.queryExecution().toString()
