@@ -2,17 +2,20 @@
 
 The edges of a word's lattice are the pieces found in it; an Aho-Corasick
 automaton reports them by where they end, longest first.  The best path to
-each character keeps only where its last piece starts, so that memory grows
-with the word's length.  Pieces never go across words: a task solves each
-distinct word once while it remembers it, and texts are encoded where they are
-read, without a shuffle.
+each character keeps only its last piece, so that memory grows with the word's
+length.  Texts are cut wherever no piece can reach across, so a word is the
+same one whatever punctuation or line break follows it: a task solves it once
+while it remembers it, and texts are encoded where they are read, without a
+shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator
+from functools import cache, lru_cache
+from heapq import merge
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,9 +25,25 @@ from pyspark.sql import functions as F
 from gatewatch.llm.vocabulary import SPACE, default_model, unigram_vocabulary
 
 NO_IDS = "array<int>"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_WORDS = 300_000  # by a task
 LONG_WORD = 100  # characters; longer words aren't remembered
+Piece = tuple[int, float, bytes]  # length, score and ids
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Matches the words of a text, with the spaces before them.
+
+    Characters that pieces join, directly or through others, are a group, such
+    as an alphabet.  A word is a run of one group, or a character without one.
+    """
+    groups: list[set[str]] = []
+    for piece in pieces:
+        letters = piece.lstrip(SPACE)
+        if len(letters) > 1:
+            apart = [group for group in groups if group.isdisjoint(letters)]
+            groups = [*apart, set(letters).union(*(group for group in groups if group not in apart))]
+    runs = [f"[{''.join(map(re.escape, sorted(group)))}]+" for group in sorted(groups, key=len, reverse=True)]
+    return re.compile(f" *(?:{'|'.join([*runs, '[^ ]'])})| +")
 
 
 class Lattice:
@@ -33,60 +52,44 @@ class Lattice:
     def __init__(self, path: str):
         import ahocorasick
 
-        self.vocabulary = unigram_vocabulary(path)
+        pieces, self.byte_ids, self.unknown = unigram_vocabulary(path)
+        self.single = {piece.replace(SPACE, " ") for piece in pieces if len(piece) == 1}
         self.automaton = ahocorasick.Automaton()
-        for piece, (id_, score) in self.vocabulary.pieces.items():
-            self.automaton.add_word(piece, (len(piece), score, id_))
+        for piece, (id_, score) in pieces.items():
+            self.automaton.add_word(piece.replace(SPACE, " "), (len(piece), score, np.int32(id_).tobytes()))
         self.automaton.make_automaton()
-        self.known: dict[str, list[int]] = {}
-
-    def best_path(self, word: str) -> list[int]:
-        """The ids of the path with the highest score; of equal ones, the one with the longest last piece.
-
-        A character without a piece of its own can be spelled in bytes.
-        """
-        pieces, _, unknown = self.vocabulary
-        if word in pieces and len(word) == 1:
-            return [pieces[word][0]]
-        best: list[float | None] = [0.0] + [None] * len(word)
-        last: list[tuple[int, int]] = [(0, 0)] * (len(word) + 1)  # start and id of the last piece; -1: bytes
-        done = 0
-
-        def spelled_until(end: int) -> None:
-            nonlocal done
-            while done < end:
-                if word[done] not in pieces:
-                    score = best[done] + unknown
-                    if best[done + 1] is None or score > best[done + 1]:
-                        best[done + 1], last[done + 1] = score, (done, -1)
-                done += 1
-
-        for at, (length, piece_score, id_) in self.automaton.iter(word):
-            spelled_until(at)
-            start = at + 1 - length
-            score = best[start] + piece_score
-            if best[at + 1] is None or score > best[at + 1]:
-                best[at + 1], last[at + 1] = score, (start, id_)
-        spelled_until(len(word))
-        ids, end = [], len(word)
-        while end:
-            start, id_ = last[end]
-            ids += [id_] if id_ >= 0 else [self.vocabulary.byte_ids[b] for b in reversed(word[start].encode("utf-8", "replace"))]
-            end = start
-        return ids[::-1]
+        self.words = word_pattern(pieces)
+        self.known = lru_cache(REMEMBERED_WORDS)(self.best_path)
+
+    def spelled(self, word: str) -> Iterator[tuple[int, Piece]]:
+        """The characters without a piece of their own, in bytes."""
+        for at, char in enumerate(word):
+            if char not in self.single:
+                ids = [self.byte_ids[byte] for byte in char.encode("utf-8", "replace")]
+                yield at, (1, self.unknown, np.array(ids, dtype=np.int32).tobytes())
+
+    def best_path(self, word: str) -> bytes:
+        """The ids of the path with the highest score; of equal ones, the one with the longest last piece."""
+        found = self.automaton.iter(word)
+        if not self.single.issuperset(word):
+            found = merge(found, self.spelled(word), key=itemgetter(0))
+        best = [float("-inf")] * len(word) + [0.0]  # up to each character; the last item, at -1, is the word's start
+        last: list[Piece | None] = [None] * len(word)
+        for at, piece in found:
+            score = best[at - piece[0]] + piece[1]
+            if score > best[at]:
+                best[at], last[at] = score, piece
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            length, _, id_ = last[at]
+            ids.append(id_)
+            at -= length
+        return b"".join(reversed(ids))
 
     def encode(self, text: str) -> np.ndarray:
-        known, ids = self.known, []
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []:
-            found = known.get(word)
-            if found is None:
-                found = self.best_path(word)
-                if len(word) <= LONG_WORD:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = found
-            ids += found
-        return np.array(ids, dtype=np.int32)
+        words = self.words.findall(" " + text.replace(SPACE, " ")) if text else []
+        ids = [self.known(word) if len(word) <= LONG_WORD else self.best_path(word) for word in words]
+        return np.frombuffer(b"".join(ids), dtype=np.int32)
 
 
 @cache

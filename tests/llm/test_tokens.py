@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from gatewatch.llm.piece_codec import decoded, encoded
+from gatewatch.llm.piece_codec import Lattice, decoded, encoded
 from gatewatch.llm.token_counts import counter, token_counts
 from gatewatch.llm.vocabulary import SPACE, default_model, unigram_vocabulary
 
@@ -53,6 +53,15 @@ def test_very_long_words(spark, reference):
     assert {r.doc_id: r.text for r in decoded(ids).collect()} == dict(rows)
 
 
+def test_a_word_is_solved_once_whatever_follows_it(monkeypatch, reference):
+    solved, best_path = [], Lattice.best_path
+    monkeypatch.setattr(Lattice, "best_path", lambda self, word: solved.append(word) or best_path(self, word))
+    text = "the ending, the ending. the ending\nthe ending: (ending) ending7 ending日本 Конец, Конец."
+    assert Lattice(default_model()).encode(text).tolist() == reference(text)
+    assert sum("ending" in word for word in solved) == 2  # with a space before it and without
+    assert sum("Конец" in word for word in solved) == 1
+
+
 def test_ties_go_to_the_longest_last_piece():
     count = counter(default_model())
     assert count.count("") == 0 and count.count("the") >= 1
