Surrogates: try entity patterns only where an entity can begin (op3_surrogates)

Symptom: Finding personal data took most of the query's CPU time; every document is searched three times.
Evidence: Three stages of 250 to 270 task seconds each on 0.51 GB did little but match one expression, which tried each of its patterns at every character, most of them inside words.
Fix: The expression first tests whether a word, digit or sign begins there, and then tries only the patterns that can begin so. It finds the same entities; a test compares it with trying every pattern everywhere.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1921 -> 757 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 54 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 17772 -> 6219 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 146 -> 52 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 732 -> 365 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -45,7 +45,10 @@ PATTERNS = {
 }
 #: Whose names they are, by the first title.
 PERSONS = {"woman": WOMAN, "man": MAN, "person": ANYONE}
-ANY = "|".join([*PATTERNS.values(), rf"(?<!\p{{L}}){TITLE}{NAMED}"])
+#: Any entity.  Most places in a text lie inside a word or between two, where none begins, so what
+#: an entity can begin with is tested once before all kinds are tried: a word, or a digit or sign.
+AT_WORD = rf"{PATTERNS['email']}|{PATTERNS['secret']}|(?<!\p{{L}}){TITLE}{NAMED}"
+ANY = rf"(?<!\p{{L}})(?=\p{{L}})(?:{AT_WORD})|(?=[\p{{N}}._%+(-])(?:{'|'.join(PATTERNS.values())})"
 PATTERNS |= {kind: rf"(?<!\p{{L}}){title}{NAMED}" for kind, title in PERSONS.items()}
 #: Kinds of words in names.
 FIRST_WOMAN, FIRST, SURNAME = "first name of a woman", "first name", "surname"

@@ -2,7 +2,9 @@
 
 import re
 
-from gatewatch.llm.surrogates import with_surrogates
+from pyspark.sql import functions as F
+
+from gatewatch.llm.surrogates import ANY, AT_WORD, NAMED, PATTERNS, TITLE, with_surrogates
 
 TEXTS = {
     1: "Write to und.34@mail7.example.com or +1 (377) 555-0271, card 4736962573099581.",
@@ -90,5 +92,21 @@ def test_many_names_stay_whole_and_distinct(spark):
     assert {first[-1] for i, (first, _, _) in found.items() if i % 3 == 0} == {"a"}
 
 
+def test_entities_are_found_wherever_they_begin(spark):
+    """Testing first what an entity can begin with finds the same as trying every kind everywhere."""
+    kinds = [p for kind, p in PATTERNS.items() if kind not in ("woman", "man", "person")]
+    everywhere = "|".join([*kinds, rf"(?<!\p{{L}}){TITLE}{NAMED}"])
+    entities = ["a.b@x.org", "é@x.org", "٣a@x.org", "_a@x.org", "𐌰a@x.org", "sk_" + "a1B2" * 5, "0a" * 20, "a0" * 20, "10.0.0.1", "4111 1111 1111 1111",
+                "+1 377 555-0271", "(0161) 496 0000", "0612345678", "123-45-6789", "Mrs Berg", "г-жа Иванова", "Frau Dr. Öztürk"]
+    before = ["", " ", "a", "é", "7", "٣", "𐌰", ".", "-", "+", "(", "_", "%", "@", "\n"]
+    rows = [(None,), ("",)] + [(f"{b}{e}{a}",) for e in entities for b in before for a in ("", "a", "7", ", ", *entities[:3])]
+    found = spark.createDataFrame(rows, "text string").select(*[
+        F.regexp_extract_all("text", F.lit(f"({p})"), 1).alias(name) for name, p in {"first": ANY, "plain": everywhere}.items()])
+    assert found.where("not first <=> plain").collect() == []
+    assert found.where("size(first) > 0").count() > len(rows) / 2
+    # Kinds that begin with digits are not tried at words.
+    assert not any(PATTERNS[kind] in AT_WORD for kind in ("address", "account", "phone", "social"))
+
+
 def test_empty_table(spark):
     assert with_surrogates(spark.createDataFrame([], "doc_id long, text string"), "k").collect() == []
