@@ -24,7 +24,7 @@ from functools import cache
 
 import numpy as np
 
-from gatewatch.llm.shingles import mixed
+from gatewatch.llm.shingles import distinct, mixed
 
 #: What a chance meeting costs against one more signature.
 CHANCE_COST = 200
@@ -62,14 +62,11 @@ def layout(percent: int, number: int) -> Layout:
     return Layout(number, limit, halves if deletions else whole, deletions)
 
 
-def _signatures(elements: np.ndarray, plan: Layout) -> np.ndarray:
+def _signatures(elements: np.ndarray, scattered: np.ndarray, plan: Layout) -> np.ndarray:
     segment = (mixed(elements + np.uint64(plan.number)) % np.uint64(plan.segments)).astype(np.int64)
-    order = np.argsort(segment, kind="stable")
     sizes = np.bincount(segment, minlength=plan.segments)
     sums = np.zeros(plan.segments, dtype=np.uint64)
-    filled = np.flatnonzero(sizes)
-    scattered = mixed(elements ^ np.uint64(0x5BF03635))
-    sums[filled] = np.add.reduceat(scattered[order], (np.cumsum(sizes) - sizes)[filled])
+    np.add.at(sums, segment, scattered)
     place = np.arange(plan.segments, dtype=np.uint64) + np.uint64(plan.number << 32)
     if plan.deletions:
         left_out = mixed(sums[segment] - scattered + mixed(place[segment]))
@@ -87,5 +84,6 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     band = int(np.searchsorted(bands(percent, 1 << 40), len(elements), "right")) - 1
     plans = [layout(percent, number) for number in (band - 1, band) if number >= 0]
     whole = mixed(np.array([mixed(elements).sum(dtype=np.uint64)]) + np.uint64(len(elements)))
-    found = [_signatures(elements, plan) for plan in plans if plan.limit]
-    return np.unique(np.concatenate([whole, *found]))
+    scattered = mixed(elements ^ np.uint64(0x5BF03635))
+    found = [_signatures(elements, scattered, plan) for plan in plans if plan.limit]
+    return distinct(np.concatenate([whole, *found]))

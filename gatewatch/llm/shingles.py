@@ -8,10 +8,11 @@ _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(1, 2**63, size=256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACE = _RANDOM.integers(1, 2**62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -21,18 +22,33 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different numbers, sorted; for the few hundred of a text much faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+
+
 def _chunk_words(data: np.ndarray) -> np.ndarray:
-    inside = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
+    edges = np.flatnonzero(_SPACE.take(data))
+    starts, ends = np.append(0, edges + 1), np.append(edges, len(data))
+    filled = ends > starts
+    starts, ends = starts[filled], ends[filled]
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    lengths = ends - starts
-    powers = np.full(lengths.max(), _BASE)
+    # A byte counts by its place in the word.  Sums run over the whole text, where places
+    # count from its start; a word's share is the difference, moved back to the word's start.
+    terms = _BYTE.take(data)
+    terms *= _powers(_BASE, len(data))
+    sums = np.append(np.uint64(0), np.cumsum(terms, out=terms))
+    del terms  # as long as the text, eight bytes each
+    words = (sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts]
+    return mixed(words + (ends - starts).astype(np.uint64))
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base)
     powers[0] = 1
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    terms = _BYTE[data[inside]] * np.cumprod(powers)[place]
-    return mixed(np.add.reduceat(terms, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
+    return np.cumprod(powers, out=powers)
 
 
 def word_numbers(text: str) -> np.ndarray:
@@ -57,4 +73,4 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     total = np.full(runs, min(width, len(words)), dtype=np.uint64)
     for i, factor in enumerate(_PLACE[:min(width, len(words))]):
         total += words[i:i + runs] * factor
-    return np.unique(mixed(total))
+    return distinct(mixed(total))
